@@ -61,7 +61,7 @@ def extract_combos_detail(keymaps: DataFrame, layouts: DataFrame) -> DataFrame:
 
     digits = F.forall("positions", lambda t: t.rlike(r"^[0-9]+$"))
     in_range = F.forall("positions", lambda t: F.coalesce(
-        F.try_cast(t, "decimal(38,0)") < F.col("n_keys"), F.lit(False)))
+        t.try_cast("decimal(38,0)") < F.col("n_keys"), F.lit(False)))
     status = (F.when(~F.col("_has_block"), "no_combos_block")
               .when(F.col("positions").isNull() | F.col("binding").isNull(), "unpaired")
               .when(F.size("positions") != 2, "bad_arity")
@@ -160,7 +160,7 @@ def unbound_easy_combos(keymaps: DataFrame, layout_status: DataFrame, graph: Dat
     numbered = rank_within(free, ["keymap_id"], ["rank"], "new_rank")
     return (numbered.where(F.col("new_rank") <= top)
             .select("keymap_id", F.col("new_rank").cast("int").alias("new_rank"),
-                    "kp1", "kp2", "effort_score", "rank"))
+                    "kp1", "kp2", "effort_score", F.col("rank").cast("int").alias("rank")))
 
 
 def adjacent_bound_combos(graph: DataFrame, adjacency: DataFrame) -> DataFrame:

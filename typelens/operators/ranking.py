@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from typelens.session import ensure_checkpoint_dir
+
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -19,6 +21,7 @@ def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank") ->
     checkpointed to the shared checkpoint folder first, so both uses of them
     see the same partitions however the runtime re-plans shuffles.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = (df.repartitionByRange(*order_cols)
                .sortWithinPartitions(*order_cols)
                .withColumn("_rid", F.monotonically_increasing_id())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,23 +32,40 @@ def build_session(app_name: str = "typelens", master: str | None = None,
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``spark.checkpoint.dir`` the context's checkpoint folder and return it.
 
-    Intermediate tables, streaming checkpoints and report files go below it,
-    so every executor can read what another one wrote.
+    A cluster names a folder shared by all executors there. Only a local
+    session without the setting gets a fresh folder of its own; a cluster
+    session without it is an error, since a machine-local folder would be
+    lost with its executor.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = sc.getConf().get("spark.checkpoint.dir")
     if not root:
         try:
             root = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             root = None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
-    return root
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="typelens-checkpoint-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Intermediate tables, streaming checkpoints and report files go below it,
+    so every executor can read what another one wrote.
+    """
+    return ensure_checkpoint_dir(spark)
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

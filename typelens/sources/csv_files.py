@@ -13,13 +13,14 @@ from pyspark.sql import types as T
 
 from typelens import schemas
 from typelens.functions.literals import encode_pair
+from typelens.operators.ranking import global_rank
 
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
                 "multiLine": "true", "encoding": "UTF-8"}
 
 
 def _writer(df: DataFrame):
-    w = df.write.mode("errorifexists")
+    w = df.write
     for k, v in _CSV_OPTIONS.items():
         w = w.option(k, v)
     return w
@@ -32,36 +33,40 @@ def _reader(spark: SparkSession, schema: T.StructType):
     return r
 
 
-def write_ranked_csv(ranked: DataFrame, columns: list[str], path: str) -> str:
-    """Write ``columns`` of a table ranked by ``rank`` into one CSV file, in rank order.
+def write_ranked_csv(ranked: DataFrame, columns: list[str], path: str,
+                     mode: str = "errorifexists") -> str:
+    """Write ``columns`` of a table ranked by ``rank`` as CSV in rank order.
 
-    Report tables hold one row per distinct key or key pair, so they are
-    bounded by the key vocabulary, not by the volume of the log; the rows are
-    sorted in parallel and only the final, ordered file is written by one
-    task.
+    The global sort range-partitions the rows, so the output is a folder of
+    part files, each with a header, whose names follow the order: reading
+    the parts in name order, each top to bottom, gives the rows in rank
+    order. No task holds more than its range.
     """
-    _writer(ranked.orderBy("rank").select(*columns).coalesce(1)).csv(path)
+    _writer(ranked.orderBy("rank").select(*columns)).mode(mode).csv(path)
     return path
 
 
-def write_bigram_counts_csv(ranked_counts: DataFrame, path: str) -> str:
+def write_bigram_counts_csv(ranked_counts: DataFrame, path: str,
+                            mode: str = "errorifexists") -> str:
     """Write pair counts (name, following_name, type, following_type, count,
     rank) with header bigram,type,following_type,count; bigram is the JSON
     array text of the two names."""
     out = ranked_counts.withColumn("bigram", encode_pair(F.col("name"), F.col("following_name")))
-    return write_ranked_csv(out, ["bigram", "type", "following_type", "count"], path)
+    return write_ranked_csv(out, ["bigram", "type", "following_type", "count"], path, mode)
 
 
-def write_key_counts_csv(ranked_counts: DataFrame, path: str) -> str:
+def write_key_counts_csv(ranked_counts: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write key counts with header normalized_name,type,count, rarest first."""
-    return write_ranked_csv(ranked_counts, ["normalized_name", "type", "count"], path)
+    return write_ranked_csv(ranked_counts, ["normalized_name", "type", "count"], path, mode)
 
 
 def _with_line_rank(df: DataFrame) -> DataFrame:
-    # A single written file is read back in line order; the id follows it.
-    w = Window.orderBy("_line")
-    return (df.withColumn("_line", F.monotonically_increasing_id())
-            .withColumn("rank", F.row_number().over(w)).drop("_line"))
+    # Multi-line CSV files are never split, so each file is read whole by one
+    # task, top to bottom, and the generated id grows along its lines. Part
+    # names follow the written order, so (file, id) is the line order.
+    keyed = (df.withColumn("_file", F.col("_metadata.file_path"))
+             .withColumn("_line", F.monotonically_increasing_id()))
+    return global_rank(keyed, ["_file", "_line"]).drop("_file", "_line")
 
 
 def read_bigram_counts_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -79,14 +84,14 @@ def read_key_counts_csv(spark: SparkSession, path: str) -> DataFrame:
 COMBO_CSV_COLUMNS = ["kp1", "kp2", "effort1", "effort2", "home_finger1", "home_finger2", "effort_score"]
 
 
-def write_combos_csv(ranked: DataFrame, path: str) -> str:
+def write_combos_csv(ranked: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write each layout's ranked combos as CSV under ``layout_id=<id>/``,
     seven columns in rank order, no index. One layout's combos (at most
     n(n-1)/2 for n keys) go to one task; layouts spread over all tasks."""
     out = (ranked.repartition("layout_id")
            .sortWithinPartitions("layout_id", "rank")
            .select("layout_id", *COMBO_CSV_COLUMNS))
-    _writer(out).partitionBy("layout_id").csv(path)
+    _writer(out).mode(mode).partitionBy("layout_id").csv(path)
     return path
 
 
