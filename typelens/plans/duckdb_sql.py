@@ -520,3 +520,114 @@ SELECT layout_id, key1, key2, weight,
                  / CAST(max(weight) OVER (PARTITION BY layout_id)
                         - min(weight) OVER (PARTITION BY layout_id) AS DOUBLE) END AS heat
 FROM w"""
+
+# ---- keymaps ------------------------------------------------------------------------------
+
+_KEYMAPS_CTE = _LAYOUTS_CTE + r""",
+flat AS (
+  SELECT keymap_id, layout_id,
+         coalesce(regexp_replace(
+           regexp_replace(text, '[ \t\r\f\v]*\n[ \t\r\f\v]*', '', 'g'),
+           '^[ \t\r\f\v]+|[ \t\r\f\v]+$', '', 'g'), '') AS flat
+  FROM keymaps
+),
+blocks AS (
+  SELECT f.keymap_id, f.layout_id, f.flat,
+         regexp_matches(f.flat, 'combos\s*\{.*\};\s*behaviors') AS has_block,
+         regexp_extract(f.flat, 'combos\s*\{.*\};\s*behaviors', 0) AS block,
+         s.status AS layout_status,
+         CASE WHEN s.status = 'ok' THEN len(s.labels) END AS n_keys, s.labels
+  FROM flat f LEFT JOIN lstatus s ON s.layout_id = f.layout_id
+),
+lists AS (
+  SELECT *, regexp_extract_all(block, 'key-positions\s*=\s*<(.*?)>;', 1) AS pos_lists,
+         regexp_extract_all(block, 'bindings\s*=\s*<(.*?)>;', 1) AS binds
+  FROM blocks
+),
+items AS (
+  SELECT l.keymap_id, l.layout_id, l.layout_status, l.n_keys, l.labels, true AS has_block,
+         CAST(o.i AS INT) AS ordinal, l.pos_lists[o.i] AS raw_pos, l.binds[o.i] AS binding
+  FROM lists l, range(1, greatest(len(l.pos_lists), len(l.binds)) + 1) o(i)
+  WHERE l.has_block
+  UNION ALL
+  SELECT keymap_id, layout_id, layout_status, n_keys, labels, false, NULL, NULL, NULL
+  FROM lists WHERE NOT has_block
+),
+split AS (
+  SELECT *, CASE WHEN raw_pos IS NULL THEN NULL
+                 WHEN trim(raw_pos, ' \t\r\f\v') = '' THEN CAST([] AS VARCHAR[])
+                 ELSE regexp_split_to_array(trim(raw_pos, ' \t\r\f\v'), '[ \t\r\f\v]+') END AS positions
+  FROM items
+),
+extracted AS (
+  SELECT keymap_id, layout_id, ordinal, positions, binding, labels,
+    CASE
+      WHEN NOT has_block THEN 'no_combos_block'
+      WHEN positions IS NULL OR binding IS NULL THEN 'unpaired'
+      WHEN len(positions) <> 2 THEN 'bad_arity'
+      WHEN layout_status IS NULL OR layout_status <> 'ok' THEN 'no_layout'
+      WHEN NOT list_bool_and(list_transform(positions, lambda t: regexp_full_match(t, '[0-9]+')
+                                            AND TRY_CAST(t AS DECIMAL(38, 0)) < n_keys))
+        THEN 'bad_position'
+      ELSE 'ok'
+    END AS status
+  FROM split
+),
+resolved AS (
+  SELECT keymap_id, layout_id, ordinal,
+         CAST(positions[1] AS INT) AS pos_a, CAST(positions[2] AS INT) AS pos_b,
+         labels[CAST(positions[1] AS INT) + 1] AS key1, labels[CAST(positions[2] AS INT) + 1] AS key2,
+         binding
+  FROM extracted WHERE status = 'ok'
+),
+graph AS (
+  SELECT keymap_id, any_value(layout_id) AS layout_id, key1, key2,
+         arg_max(binding, ordinal) AS binding, count(*) AS n_bound,
+         any_value(pos_a) AS pos_a, any_value(pos_b) AS pos_b
+  FROM resolved GROUP BY keymap_id, key1, key2
+)"""
+
+READ_KEYMAPS = "WITH " + _KEYMAPS_CTE + """
+SELECT keymap_id, layout_id, flat FROM flat"""
+
+EXTRACT_COMBOS = "WITH " + _KEYMAPS_CTE + """
+SELECT keymap_id, ordinal, positions, binding, status FROM extracted"""
+
+RESOLVE_COMBO_KEYS = "WITH " + _KEYMAPS_CTE + """
+SELECT keymap_id, layout_id, ordinal, key1, key2, binding FROM resolved"""
+
+COMBO_GRAPH = "WITH " + _KEYMAPS_CTE + """
+SELECT keymap_id, layout_id, key1, key2, binding, n_bound FROM graph"""
+
+KEYMAP_COMBO_EXTRACTION_JOB = COMBO_GRAPH
+
+KEYMAP_STATUS_SUMMARY = "WITH " + _KEYMAPS_CTE + """
+SELECT keymap_id, status, count(*) AS n FROM extracted GROUP BY keymap_id, status"""
+
+BOUND_COMBO_EFFORTS = "WITH " + _KEYMAPS_CTE + """
+SELECT g.keymap_id, g.key1, g.key2, g.binding, s.effort_score, r.rank
+FROM graph g
+LEFT JOIN scored s ON s.layout_id = g.layout_id
+  AND s.pos1 = least(g.pos_a, g.pos_b) AND s.pos2 = greatest(g.pos_a, g.pos_b)
+LEFT JOIN ranked r ON r.layout_id = g.layout_id
+  AND r.pos1 = least(g.pos_a, g.pos_b) AND r.pos2 = greatest(g.pos_a, g.pos_b)"""
+
+UNBOUND_EASY_COMBOS = "WITH " + _KEYMAPS_CTE + """,
+free AS (
+  SELECT k.keymap_id, r.rank, r.kp1, r.kp2, r.effort_score
+  FROM keymaps k JOIN ranked r ON r.layout_id = k.layout_id
+  WHERE NOT EXISTS (
+    SELECT 1 FROM graph g WHERE g.keymap_id = k.keymap_id
+      AND ((g.key1 = r.kp1 AND g.key2 = r.kp2) OR (g.key1 = r.kp2 AND g.key2 = r.kp1)))
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY keymap_id ORDER BY rank) AS new_rank FROM free
+)
+SELECT keymap_id, CAST(new_rank AS INT) AS new_rank, kp1, kp2, effort_score, rank
+FROM numbered WHERE new_rank <= 10"""
+
+ADJACENT_BOUND_COMBOS = "WITH " + _KEYMAPS_CTE + """
+SELECT g.keymap_id, g.layout_id, g.key1, g.key2, g.binding
+FROM graph g
+WHERE EXISTS (SELECT 1 FROM adj a WHERE a.layout_id = g.layout_id
+              AND ((a.key1 = g.key1 AND a.key2 = g.key2) OR (a.key1 = g.key2 AND a.key2 = g.key1)))"""
