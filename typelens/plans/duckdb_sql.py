@@ -631,3 +631,15 @@ SELECT g.keymap_id, g.layout_id, g.key1, g.key2, g.binding
 FROM graph g
 WHERE EXISTS (SELECT 1 FROM adj a WHERE a.layout_id = g.layout_id
               AND ((a.key1 = g.key1 AND a.key2 = g.key2) OR (a.key1 = g.key2 AND a.key2 = g.key1)))"""
+
+# ---- jobs and streams whose result equals another's ----------------------------------------
+
+KEY_FREQUENCY_REPORT = ORDER_BY_COUNT
+COMBO_RANKING_JOB = RANK_COMBOS
+KEYPRESS_STREAM_INGEST = READ_KEYPRESS_LOG
+STREAM_KEY_COUNTS = KEY_COUNTS
+STREAM_HOURLY_ACTIVITY = HOURLY_KEYPRESS_ACTIVITY
+STREAM_CLEANED_BIGRAM_COUNTS = CLEANED_BIGRAM_COUNTS
+
+STREAM_CORRUPT_QUARANTINE = "WITH " + _EVENTS_CTE + """
+SELECT session, line_no, line FROM events WHERE corrupt"""
