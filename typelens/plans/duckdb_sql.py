@@ -635,6 +635,7 @@ WHERE EXISTS (SELECT 1 FROM adj a WHERE a.layout_id = g.layout_id
 # ---- jobs and streams whose result equals another's ----------------------------------------
 
 KEY_FREQUENCY_REPORT = ORDER_BY_COUNT
+INCREMENTAL_KEY_COUNTS_MERGE = KEY_COUNTS
 COMBO_RANKING_JOB = RANK_COMBOS
 KEYPRESS_STREAM_INGEST = READ_KEYPRESS_LOG
 STREAM_KEY_COUNTS = KEY_COUNTS
