@@ -160,3 +160,36 @@ def test_dedup_is_idempotent(spark, data_root):
     log = tables.load(spark, f"{data_root}/odd", "keypress_log")
     once = log.dropDuplicates(["session_file", "line_no", "line"])
     assert ev.dedup_keypresses(log).count() == once.count() == ev.dedup_keypresses(once).count()
+
+
+def _brute_force_pairs(events, followup):
+    pairs = []
+    by_session = {}
+    for e in events:
+        if e[2] is not None:
+            by_session.setdefault(e[0], []).append(e)
+    for s, evs in by_session.items():
+        evs.sort(key=lambda e: (e[2], e[1]))
+        for a, b in zip(evs, evs[1:]):
+            if b[2] - a[2] < followup:
+                pairs.append((s, a[2], b[2], a[3], b[3]))
+    return sorted(pairs, key=str)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["s1", "s2"]),
+                          st.integers(0, 40),
+                          st.one_of(st.none(), st.integers(0, 4_000_000)),
+                          st.sampled_from(["A", "B", None])),
+                min_size=1, max_size=60))
+def test_quick_pairs_across_slices_equal_a_whole_session_sort(spark, rows):
+    seen = {}
+    for s, line_no, t, name in rows:
+        seen.setdefault((s, line_no), (s, line_no, t, name))
+    events = [seen[k] for k in sorted(seen)] + [seen[k] for k in sorted(seen)][:3]
+    df = spark.createDataFrame(events, "session string, line_no long, event_us long, normalized_name string") \
+        .withColumn("type", F.lit("X"))
+    # Slices as narrow as the threshold: every pair may cross a slice border.
+    got = sorted(((r.session, r.event_us, r.following_us, r.name, r.following_name)
+                  for r in quick_pairs(df, followup_us=300_000, slice_us=300_000).collect()), key=str)
+    assert got == _brute_force_pairs(events, 300_000)

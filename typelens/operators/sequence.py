@@ -63,9 +63,28 @@ def quick_pairs(events: DataFrame, followup_us: int = FOLLOWUP_US,
     A gap of exactly the threshold is out, zero is in. Columns: session,
     event_us, following_us, gap_us, name, following_name, type,
     following_type, where the names are normalized names.
+
+    A quick pair never spans more than ``followup_us``, so the successor of
+    a slice's last event matters only when it lies in the first
+    ``followup_us`` of the next slice. Such early events are copied into the
+    previous slice as sentinels: one pass over the events, one shuffle on
+    (session, slice), and no aggregate to find the next slice's first event.
     """
-    linked = with_following_key(events, slice_us)
-    return (linked.where(F.col("gap_us") < F.lit(followup_us))
-            .select("session", "event_us", "following_us", "gap_us",
-                    F.col("normalized_name").alias("name"), "following_name",
-                    "type", "following_type"))
+    if followup_us > slice_us:
+        raise ValueError("the slice must be at least as wide as the pair threshold")
+    timed = (events.where(F.col("event_us").isNotNull())
+             .select("session", "event_us", "line_no", "normalized_name", "type",
+                     F.floor(F.col("event_us") / F.lit(slice_us)).cast("long").alias("_slice")))
+    early = (F.col("event_us") - F.col("_slice") * F.lit(slice_us)) < F.lit(followup_us)
+    copies = F.when(early, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    placed = (timed.select("*", F.explode(copies).alias("_sentinel"))
+              .withColumn("_slice", F.col("_slice") - F.col("_sentinel").cast("long")))
+    in_slice = Window.partitionBy("session", "_slice").orderBy("event_us", "line_no", "_sentinel")
+    nxt = F.lead(F.struct("event_us", "normalized_name", "type")).over(in_slice)
+    linked = placed.withColumn("_nxt", nxt).where(~F.col("_sentinel"))
+    gap = F.col("_nxt.event_us") - F.col("event_us")
+    return (linked.where(gap < F.lit(followup_us))
+            .select("session", "event_us", F.col("_nxt.event_us").alias("following_us"),
+                    gap.alias("gap_us"), F.col("normalized_name").alias("name"),
+                    F.col("_nxt.normalized_name").alias("following_name"), "type",
+                    F.col("_nxt.type").alias("following_type")))
