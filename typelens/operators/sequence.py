@@ -25,35 +25,41 @@ def with_following_key(events: DataFrame, slice_us: int = SEQUENCE_SLICE_US) ->
     Within a session, timed events are ordered by (event_us, line_no); events
     with null event_us take no part and get nulls, as does the last timed
     event of each session. Other input columns pass through.
+
+    Events are linked within their slice first. The last event of a slice
+    takes the head of the next non-empty slice, from a table of slice heads
+    (one row per slice, marked by the same slice window) joined back on
+    (session, slice). The per-slice table is small next to the events; the
+    join never moves the events a second time.
     """
     cols = events.columns
     sliced = events.withColumn(
         "_slice", F.floor(F.col("event_us") / F.lit(slice_us)).cast("long"))
-    timed = sliced.where(F.col("event_us").isNotNull())
+    in_slice = Window.partitionBy("session", "_slice").orderBy("event_us", "line_no")
+    carried = F.struct("event_us", "normalized_name", "type")
+    linked = (sliced
+              .withColumn("_nxt", F.lead(carried).over(in_slice))
+              .withColumn("_is_head", F.lag(F.lit(True), 1, False).over(in_slice) == F.lit(False)))
 
-    first_of_slice = (timed.groupBy("session", "_slice")
-                      .agg(F.min(F.struct(*_CARRY)).alias("_first")))
+    # One head row per slice, read from the same windowed rows; the head of
+    # the untimed rows' partition leads to nothing that is used.
+    heads = linked.where(F.col("_is_head")).select("session", "_slice", carried.alias("_head"))
     by_slice = Window.partitionBy("session").orderBy("_slice")
-    sentinels = (first_of_slice
-                 .select("session", "_slice", F.lead("_first").over(by_slice).alias("_next"))
-                 .where(F.col("_next").isNotNull())
-                 .select("session", "_slice", "_next.*")
-                 .withColumn("_sentinel", F.lit(True)))
-
-    body = sliced.withColumn("_sentinel", F.lit(False))
-    stacked = body.unionByName(sentinels, allowMissingColumns=True)
+    next_head = (heads
+                 .select(F.col("session").alias("_h_session"), F.col("_slice").alias("_prev_slice"),
+                         F.lead("_head").over(by_slice).alias("_next_head"))
+                 .where(F.col("_next_head").isNotNull()))
 
-    in_slice = Window.partitionBy("session", "_slice").orderBy("event_us", "line_no", "_sentinel")
-    nxt = F.lead(F.struct("event_us", "normalized_name", "type")).over(in_slice)
+    joined = linked.join(next_head, F.col("session").eqNullSafe(F.col("_h_session"))
+                         & F.col("_slice").eqNullSafe(F.col("_prev_slice")), "left")
     timed_row = F.col("event_us").isNotNull()
-    linked = (stacked
-              .withColumn("_nxt", nxt)
-              .where(~F.col("_sentinel"))
-              .withColumn("following_us", F.when(timed_row, F.col("_nxt.event_us")))
-              .withColumn("following_name", F.when(timed_row, F.col("_nxt.normalized_name")))
-              .withColumn("following_type", F.when(timed_row, F.col("_nxt.type")))
-              .withColumn("gap_us", F.col("following_us") - F.col("event_us")))
-    return linked.select(*cols, "following_us", "following_name", "following_type", "gap_us")
+    nxt = F.when(timed_row, F.coalesce(F.col("_nxt"), F.col("_next_head")))
+    out = (joined.withColumn("_f", nxt)
+           .withColumn("following_us", F.col("_f.event_us"))
+           .withColumn("following_name", F.col("_f.normalized_name"))
+           .withColumn("following_type", F.col("_f.type"))
+           .withColumn("gap_us", F.col("following_us") - F.col("event_us")))
+    return out.select(*cols, "following_us", "following_name", "following_type", "gap_us")
 
 
 def quick_pairs(events: DataFrame, followup_us: int = FOLLOWUP_US,
