@@ -51,3 +51,17 @@ def test_combos_round_trip_per_layout(spark, scratch):
     back = csv_files.read_combos_csv(spark, path)
     cols = ["layout_id", "rank"] + csv_files.COMBO_CSV_COLUMNS
     assert sorted(back.collect()) == sorted(ranked.select(*cols).collect())
+
+
+def test_indexed_export_reads_back_as_bigram_exports(spark, scratch):
+    from typelens.sources.bigram_exports import read_bigram_count_files, read_bigram_counts
+    counts = spark.createDataFrame([("A", "B", "LETTER", "LETTER", 3), ("'", None, "SYMBOL", "OTHERS", 1)],
+                                   "name string, following_name string, type string, "
+                                   "following_type string, count long")
+    path = csv_files.write_bigram_counts_csv(global_rank(counts, ["count", "name", "following_name"]),
+                                             f"{scratch}/indexed", index=True)
+    exports = read_bigram_count_files(spark, path, indexed=True)
+    assert sorted((r.row_index, r.bigram) for r in exports.collect()) == \
+        [(0, '["\'",null]'), (1, '["A","B"]')]
+    got = sorted((r.name or "", r.following_name, r["count"]) for r in read_bigram_counts(exports).collect())
+    assert got == [("'", None, 1), ("A", "B", 3)]

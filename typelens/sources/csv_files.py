@@ -34,25 +34,31 @@ def _reader(spark: SparkSession, schema: T.StructType):
 
 
 def write_ranked_csv(ranked: DataFrame, columns: list[str], path: str,
-                     mode: str = "errorifexists") -> str:
+                     mode: str = "errorifexists", index: bool = False) -> str:
     """Write ``columns`` of a table ranked by ``rank`` as CSV in rank order.
 
     The global sort range-partitions the rows, so the output is a folder of
     part files, each with a header, whose names follow the order: reading
     the parts in name order, each top to bottom, gives the rows in rank
-    order. No task holds more than its range.
+    order. No task holds more than its range. With ``index``, each line
+    starts with an unnamed column holding its position from 0 (rank - 1),
+    as a pandas export does.
     """
-    _writer(ranked.orderBy("rank").select(*columns)).mode(mode).csv(path)
+    out = ranked.orderBy("rank")
+    if index:
+        out = out.withColumn("", (F.col("rank") - 1).cast("long"))
+        columns = ["", *columns]
+    _writer(out.select(*columns)).mode(mode).csv(path)
     return path
 
 
 def write_bigram_counts_csv(ranked_counts: DataFrame, path: str,
-                            mode: str = "errorifexists") -> str:
+                            mode: str = "errorifexists", index: bool = False) -> str:
     """Write pair counts (name, following_name, type, following_type, count,
     rank) with header bigram,type,following_type,count; bigram is the JSON
     array text of the two names."""
     out = ranked_counts.withColumn("bigram", encode_pair(F.col("name"), F.col("following_name")))
-    return write_ranked_csv(out, ["bigram", "type", "following_type", "count"], path, mode)
+    return write_ranked_csv(out, ["bigram", "type", "following_type", "count"], path, mode, index)
 
 
 def write_key_counts_csv(ranked_counts: DataFrame, path: str, mode: str = "errorifexists") -> str:
