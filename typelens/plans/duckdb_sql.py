@@ -644,3 +644,40 @@ STREAM_CLEANED_BIGRAM_COUNTS = CLEANED_BIGRAM_COUNTS
 
 STREAM_CORRUPT_QUARANTINE = "WITH " + _EVENTS_CTE + """
 SELECT session, line_no, line FROM events WHERE corrupt"""
+
+TYPED_COMBO_EFFORT = "WITH " + _CLEANED_CTE + "," + _LAYOUTS_CTE + """,
+typed AS (
+  SELECT s.layout_id, p.name, p.following_name, count(*) AS n
+  FROM cpairs p JOIN capture_sessions s ON p.session = s.session_file
+  WHERE s.layout_id IS NOT NULL AND p.type = 'LETTER' AND p.following_type = 'LETTER'
+  GROUP BY s.layout_id, p.name, p.following_name
+),
+placed AS (
+  SELECT t.layout_id, least(a.pos, b.pos) AS pos1, greatest(a.pos, b.pos) AS pos2, t.n
+  FROM typed t
+  JOIN lk a ON a.layout_id = t.layout_id AND a.key = lower(t.name)
+  JOIN lk b ON b.layout_id = t.layout_id AND b.key = lower(t.following_name)
+  WHERE a.pos <> b.pos
+),
+summed AS (
+  SELECT layout_id, pos1, pos2, CAST(sum(n) AS BIGINT) AS typed FROM placed GROUP BY 1, 2, 3
+)
+SELECT s.layout_id, s.pos1, s.pos2, c.kp1, c.kp2, c.effort_score, s.typed,
+       CAST(c.effort_score * s.typed AS BIGINT) AS effort_load
+FROM summed s JOIN scored c ON c.layout_id = s.layout_id AND c.pos1 = s.pos1 AND c.pos2 = s.pos2"""
+
+LAYOUT_FINGER_LOAD = "WITH " + _EVENTS_CTE + "," + _LAYOUTS_CTE + """,
+typed AS (
+  SELECT s.layout_id, lower(e.normalized_name) AS key, count(*) AS n
+  FROM events e JOIN capture_sessions s ON e.session = s.session_file
+  WHERE s.layout_id IS NOT NULL AND e.normalized_name IS NOT NULL
+  GROUP BY 1, 2
+),
+loads AS (
+  SELECT t.layout_id, n.home_key, CAST(sum(t.n) AS BIGINT) AS presses
+  FROM typed t JOIN nearest n ON n.layout_id = t.layout_id AND n.key = t.key
+  GROUP BY 1, 2
+)
+SELECT l.layout_id, l.home_key, f.hand, l.presses,
+       l.presses / sum(l.presses) OVER (PARTITION BY l.layout_id) AS share
+FROM loads l JOIN fingers f ON f.layout_id = l.layout_id AND f.home_key = l.home_key"""

@@ -8,7 +8,7 @@ caller decides how to write or show the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from typelens import tables
@@ -345,3 +345,66 @@ def exported_heat_map_edges(spark: SparkSession, folder: str) -> DataFrame:
     total = per_file.groupBy("key1", "key2").agg(F.sum("count").cast("long").alias("count"))
     weighted = lay.weight_adjacency(layout_adjacency(spark, folder), total)
     return lay.edge_heat(weighted)
+
+
+def typed_combo_effort(spark: SparkSession, folder: str) -> DataFrame:
+    """Effort of each layout's key pairs weighted by how often they are typed there.
+
+    Cleaned letter pairs of the sessions captured on a layout are counted in
+    either order, placed on the layout by exact label (lower case), and
+    joined to the pair's effort score. One row per position pair with at
+    least one typed pair: layout_id, pos1, pos2, kp1, kp2, effort_score,
+    typed, and effort_load = effort_score x typed, which shows the effortful
+    pairs a typist meets most. Pairs of one key repeated are left out.
+    """
+    events = _events(spark, folder)
+    sessions = _sessions(spark, folder).where(F.col("layout_id").isNotNull()).select(
+        F.col("session_file").alias("session"), "layout_id")
+    letters = fq.cleaned_pairs(events).where(
+        (F.col("type") == "LETTER") & (F.col("following_type") == "LETTER"))
+    per_session = letters.groupBy("session", "name", "following_name").agg(F.count(F.lit(1)).alias("n"))
+    per_layout = (per_session.join(sessions, "session")
+                  .groupBy("layout_id", "name", "following_name").agg(F.sum("n").alias("n")))
+    keys = lay.layout_keys(_layouts(spark, folder))
+    a = keys.select(F.col("layout_id").alias("_la"), F.col("key").alias("_ka"), F.col("pos").alias("pos_a"))
+    b = keys.select(F.col("layout_id").alias("_lb"), F.col("key").alias("_kb"), F.col("pos").alias("pos_b"))
+    placed = (per_layout
+              .join(a, (F.col("layout_id") == F.col("_la")) & (F.lower("name") == F.col("_ka")))
+              .join(b, (F.col("layout_id") == F.col("_lb")) & (F.lower("following_name") == F.col("_kb")))
+              .where(F.col("pos_a") != F.col("pos_b")))
+    typed = (placed.groupBy("layout_id", F.least("pos_a", "pos_b").alias("pos1"),
+                            F.greatest("pos_a", "pos_b").alias("pos2"))
+             .agg(F.sum("n").cast("long").alias("typed")))
+    scored = effort_scores(spark, folder).select("layout_id", "pos1", "pos2", "kp1", "kp2", "effort_score")
+    return (typed.join(scored, ["layout_id", "pos1", "pos2"])
+            .select("layout_id", "pos1", "pos2", "kp1", "kp2", "effort_score", "typed",
+                    (F.col("effort_score") * F.col("typed")).cast("long").alias("effort_load")))
+
+
+def layout_finger_load(spark: SparkSession, folder: str) -> DataFrame:
+    """How the presses typed on each layout fall on its fingers.
+
+    Presses of the sessions captured on a layout are counted per key, first
+    per session and then per layout, placed on the layout by exact label
+    (the lower-cased name), and given to the key's nearest home finger.
+    One row per layout and home finger that took presses: layout_id,
+    home_key, hand, presses and share, the finger's part of the layout's
+    placed presses. Keys that are no label of the layout are not placed.
+    """
+    events = _events(spark, folder)
+    sessions = _sessions(spark, folder).where(F.col("layout_id").isNotNull()).select(
+        F.col("session_file").alias("session"), "layout_id")
+    per_session = (events.where(F.col("normalized_name").isNotNull())
+                   .groupBy("session", F.lower("normalized_name").alias("key"))
+                   .agg(F.count(F.lit(1)).alias("n")))
+    per_layout = (per_session.join(sessions, "session")
+                  .groupBy("layout_id", "key").agg(F.sum("n").alias("n")))
+    layouts = _layouts(spark, folder)
+    keys, fingers = lay.layout_keys(layouts), lsrc.fingers_table(layouts)
+    nearest = cmb.nearest_home_key(keys, fingers).select("layout_id", "key", "home_key")
+    loads = (per_layout.join(nearest, ["layout_id", "key"])
+             .groupBy("layout_id", "home_key").agg(F.sum("n").cast("long").alias("presses"))
+             .join(fingers.select("layout_id", "home_key", "hand"), ["layout_id", "home_key"]))
+    total = F.sum("presses").over(Window.partitionBy("layout_id"))
+    return loads.select("layout_id", "home_key", "hand", "presses",
+                        (F.col("presses") / total).alias("share"))
