@@ -23,9 +23,13 @@ def total_keypresses(events: DataFrame) -> DataFrame:
 
 
 def key_counts(events: DataFrame) -> DataFrame:
-    """normalized_name, type, count: presses per normalized key (null is a group)."""
-    return (events.groupBy("normalized_name")
-            .agg(F.first("type").alias("type"), F.count(F.lit(1)).alias("count")))
+    """normalized_name, type, count: presses per normalized key (null is a group).
+
+    The class is a function of the name, so grouping by it too changes no
+    group and keeps every aggregate buffer fixed-width: a hash aggregate
+    with partial counts, never a sort of the events.
+    """
+    return events.groupBy("normalized_name", "type").agg(F.count(F.lit(1)).alias("count"))
 
 
 def order_by_count(counts: DataFrame, keys: list[str]) -> DataFrame:
@@ -40,9 +44,8 @@ def non_letter_counts(counts: DataFrame) -> DataFrame:
 
 def pair_counts(pairs: DataFrame) -> DataFrame:
     """name, following_name, type, following_type, count of quick pairs."""
-    return (pairs.groupBy(*PAIR_KEYS)
-            .agg(F.first("type").alias("type"), F.first("following_type").alias("following_type"),
-                 F.count(F.lit(1)).alias("count")))
+    return (pairs.groupBy(*PAIR_KEYS, "type", "following_type")
+            .agg(F.count(F.lit(1)).alias("count")))
 
 
 def bigram_counts(events: DataFrame, followup_us: int = FOLLOWUP_US,

@@ -21,11 +21,11 @@ def session_typists(sessions: DataFrame) -> DataFrame:
 
 def typist_key_counts(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """typist_id, normalized_name, type, count over each typist's sessions."""
-    per_session = (events.groupBy("session", "normalized_name")
-                   .agg(F.first("type").alias("type"), F.count(F.lit(1)).alias("n")))
+    per_session = (events.groupBy("session", "normalized_name", "type")
+                   .agg(F.count(F.lit(1)).alias("n")))
     linked = per_session.join(session_typists(sessions), "session")
-    return (linked.groupBy("typist_id", "normalized_name")
-            .agg(F.first("type").alias("type"), F.sum("n").cast("long").alias("count")))
+    return (linked.groupBy("typist_id", "normalized_name", "type")
+            .agg(F.sum("n").cast("long").alias("count")))
 
 
 def typing_speed_per_typist(pairs: DataFrame, sessions: DataFrame) -> DataFrame:

@@ -100,8 +100,8 @@ def stream_key_counts(log_stream: DataFrame, out: str, checkpoint: str,
     file. Each batch writes the complete table, which is as small as the key
     vocabulary.
     """
-    counts = (keypress_events(log_stream).groupBy("normalized_name")
-              .agg(F.first("type").alias("type"), F.count(F.lit(1)).alias("count")))
+    counts = (keypress_events(log_stream).groupBy("normalized_name", "type")
+              .agg(F.count(F.lit(1)).alias("count")))
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint)
               .foreachBatch(_versioned_writer(out)))
@@ -188,9 +188,9 @@ def stream_cleaned_bigram_counts(log_stream: DataFrame, out: str, checkpoint: st
                   .where(~F.col("_sentinel") & F.col("_n").isNotNull()
                          & ((F.col("_n.event_us") - F.col("event_us")) < F.lit(followup_us))))
         counted = (linked.groupBy("session", "day", F.col("normalized_name").alias("name"),
-                                  F.col("_n.normalized_name").alias("following_name"))
-                   .agg(F.first("type").alias("type"), F.first("_n.type").alias("following_type"),
-                        F.count(F.lit(1)).alias("count")))
+                                  F.col("_n.normalized_name").alias("following_name"), "type",
+                                  F.col("_n.type").alias("following_type"))
+                   .agg(F.count(F.lit(1)).alias("count")))
         # A day recounted to no pairs still gets a row, so that an older
         # count of the day is superseded.
         marker = touched.select("session", "day", F.lit(None).cast("string").alias("name"),
@@ -215,6 +215,5 @@ def read_cleaned_bigram_counts(spark: SparkSession, out: str) -> DataFrame:
     day_pairs = spark.read.parquet(os.path.join(out, "day_pairs"))
     newest = day_pairs.groupBy("session", "day").agg(F.max("batch").alias("batch"))
     current = day_pairs.join(newest, ["session", "day", "batch"]).where(F.col("count") > 0)
-    return (current.groupBy("name", "following_name")
-            .agg(F.first("type").alias("type"), F.first("following_type").alias("following_type"),
-                 F.sum("count").cast("long").alias("count")))
+    return (current.groupBy("name", "following_name", "type", "following_type")
+            .agg(F.sum("count").cast("long").alias("count")))
