@@ -14,7 +14,8 @@ def _plan(df):
 
 @pytest.mark.parametrize("name", ["cleaned_bigram_counts", "bigram_counts", "key_counts",
                                   "rank_combos", "edge_heat", "combo_graph", "typist_key_counts",
-                                  "unbound_easy_combos", "session_summary", "layout_typed_adjacency"])
+                                  "unbound_easy_combos", "session_summary", "layout_typed_adjacency",
+                                  "session_typing_bursts"])
 def test_no_python_evaluation_and_no_cartesian_product(spark, data_root, name):
     plan = _plan(getattr(results, name)(spark, os.path.join(data_root, "sf0.001")))
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):

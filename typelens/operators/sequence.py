@@ -62,6 +62,28 @@ def with_following_key(events: DataFrame, slice_us: int = SEQUENCE_SLICE_US) ->
     return out.select(*cols, "following_us", "following_name", "following_type", "gap_us")
 
 
+def _linked_slices(events: DataFrame, followup_us: int, slice_us: int):
+    """Timed events in (session, slice) windows with their successor ``_nxt``.
+
+    Events of the first ``followup_us`` of a slice are copied into the
+    previous slice as ``_sentinel`` rows, so the last event of a slice
+    finds its successor when that successor can be quick. Returns the rows
+    (sentinels included) and the window they were ordered in.
+    """
+    if followup_us > slice_us:
+        raise ValueError("the slice must be at least as wide as the pair threshold")
+    timed = (events.where(F.col("event_us").isNotNull())
+             .select("session", "event_us", "line_no", "normalized_name", "type",
+                     F.floor(F.col("event_us") / F.lit(slice_us)).cast("long").alias("_slice")))
+    early = (F.col("event_us") - F.col("_slice") * F.lit(slice_us)) < F.lit(followup_us)
+    copies = F.when(early, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    placed = (timed.select("*", F.explode(copies).alias("_sentinel"))
+              .withColumn("_slice", F.col("_slice") - F.col("_sentinel").cast("long")))
+    in_slice = Window.partitionBy("session", "_slice").orderBy("event_us", "line_no", "_sentinel")
+    nxt = F.lead(F.struct("event_us", "normalized_name", "type")).over(in_slice)
+    return placed.withColumn("_nxt", nxt), in_slice
+
+
 def quick_pairs(events: DataFrame, followup_us: int = FOLLOWUP_US,
                 slice_us: int = SEQUENCE_SLICE_US) -> DataFrame:
     """Consecutive events of a session whose gap is below ``followup_us``.
@@ -76,21 +98,50 @@ def quick_pairs(events: DataFrame, followup_us: int = FOLLOWUP_US,
     previous slice as sentinels: one pass over the events, one shuffle on
     (session, slice), and no aggregate to find the next slice's first event.
     """
-    if followup_us > slice_us:
-        raise ValueError("the slice must be at least as wide as the pair threshold")
-    timed = (events.where(F.col("event_us").isNotNull())
-             .select("session", "event_us", "line_no", "normalized_name", "type",
-                     F.floor(F.col("event_us") / F.lit(slice_us)).cast("long").alias("_slice")))
-    early = (F.col("event_us") - F.col("_slice") * F.lit(slice_us)) < F.lit(followup_us)
-    copies = F.when(early, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    placed = (timed.select("*", F.explode(copies).alias("_sentinel"))
-              .withColumn("_slice", F.col("_slice") - F.col("_sentinel").cast("long")))
-    in_slice = Window.partitionBy("session", "_slice").orderBy("event_us", "line_no", "_sentinel")
-    nxt = F.lead(F.struct("event_us", "normalized_name", "type")).over(in_slice)
-    linked = placed.withColumn("_nxt", nxt).where(~F.col("_sentinel"))
+    placed, _ = _linked_slices(events, followup_us, slice_us)
+    linked = placed.where(~F.col("_sentinel"))
     gap = F.col("_nxt.event_us") - F.col("event_us")
     return (linked.where(gap < F.lit(followup_us))
             .select("session", "event_us", F.col("_nxt.event_us").alias("following_us"),
                     gap.alias("gap_us"), F.col("normalized_name").alias("name"),
                     F.col("_nxt.normalized_name").alias("following_name"), "type",
                     F.col("_nxt.type").alias("following_type")))
+
+
+def typing_bursts(events: DataFrame, followup_us: int = FOLLOWUP_US,
+                  slice_us: int = SEQUENCE_SLICE_US) -> DataFrame:
+    """Maximal runs of a session's timed events linked by quick gaps.
+
+    Each timed event belongs to exactly one burst; a press with no quick
+    neighbour is a burst of one. Columns: session, start_us, end_us, presses.
+
+    A burst ends at an event without a quick successor. Inside a slice the
+    count of earlier ends numbers the burst pieces, which are reduced in
+    place (the data is already clustered by session and slice). Only the
+    piece that opens a slice and the piece still open at its end can belong
+    to a burst that crosses a slice border; those, at most two per slice,
+    are stitched in order per session and reduced again.
+    """
+    placed, in_slice = _linked_slices(events, followup_us, slice_us)
+    quick_next = (F.col("_nxt.event_us") - F.col("event_us")) < F.lit(followup_us)
+    is_end = (~F.col("_sentinel")) & ~F.coalesce(quick_next, F.lit(False))
+    earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    numbered = (placed.withColumn("_end", is_end)
+                .withColumn("_piece", F.coalesce(F.sum(F.col("_end").cast("long")).over(earlier), F.lit(0)))
+                .where(~F.col("_sentinel")))
+    pieces = numbered.groupBy("session", "_slice", "_piece").agg(
+        F.min("event_us").alias("start_us"), F.max("event_us").alias("end_us"),
+        F.count(F.lit(1)).alias("presses"), F.max(F.col("_end")).alias("_closed"))
+
+    whole = pieces.where(F.col("_closed") & (F.col("_piece") > 0))
+    border = pieces.where(~F.col("_closed") | (F.col("_piece") == 0))
+    by_session = Window.partitionBy("session").orderBy("_slice", "_piece")
+    opens = F.when(F.lag("_closed").over(by_session) == F.lit(False), 0).otherwise(1)
+    chained = (border.withColumn("_opens", opens)
+               .withColumn("_burst", F.sum("_opens").over(
+                   by_session.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    stitched = chained.groupBy("session", "_burst").agg(
+        F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"),
+        F.sum("presses").alias("presses"))
+    cols = ["session", "start_us", "end_us", F.col("presses").cast("long").alias("presses")]
+    return whole.select(*cols).unionByName(stitched.select(*cols))

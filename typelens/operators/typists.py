@@ -7,7 +7,7 @@ is one row per session, and reduced again per typist.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typelens.operators.ranking import rank_within
@@ -63,3 +63,53 @@ def approx_distinct_bigrams_per_typist(typist_pairs: DataFrame, rsd: float = 0.0
     key = F.struct(F.col("name"), F.col("following_name"))
     return typist_pairs.groupBy("typist_id").agg(
         F.approx_count_distinct(key, rsd).cast("long").alias("n_distinct"))
+
+
+def session_typing_bursts(bursts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Burst length and pace per typist.
+
+    A burst is a run of at least two presses linked by quick gaps; presses
+    with no quick neighbour are counted as lone presses. Columns: typist_id,
+    n_bursts, burst_presses, lone_presses, mean_burst_presses,
+    median_burst_presses (the lower median), max_burst_presses,
+    mean_burst_seconds and presses_per_second, the pace inside bursts (gaps
+    per second of burst time; null when all bursts last zero time). A typist
+    with lone presses only has zero bursts and nulls for the burst figures.
+
+    Bursts are reduced to a histogram of burst lengths per session before
+    the manifest join, and per typist afterwards; the median is read off
+    that histogram, which holds one row per distinct burst length.
+    """
+    per_session = bursts.groupBy("session", "presses").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("end_us") - F.col("start_us")).alias("span_us"))
+    hist = (per_session.join(session_typists(sessions), "session")
+            .groupBy("typist_id", "presses")
+            .agg(F.sum("n").alias("n"), F.sum("span_us").alias("span_us")))
+    in_burst = F.col("presses") >= F.lit(2)
+    totals = hist.groupBy("typist_id").agg(
+        F.sum(F.when(in_burst, F.col("n"))).alias("n_bursts"),
+        F.sum(F.when(in_burst, F.col("n") * F.col("presses"))).alias("burst_presses"),
+        F.sum(F.when(~in_burst, F.col("n"))).alias("lone_presses"),
+        F.max(F.when(in_burst, F.col("presses"))).alias("max_burst_presses"),
+        F.sum(F.when(in_burst, F.col("span_us"))).alias("span_us"))
+
+    by_length = Window.partitionBy("typist_id").orderBy("presses")
+    ranked = (hist.where(in_burst)
+              .withColumn("_upto", F.sum("n").over(
+                  by_length.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+              .withColumn("_total", F.sum("n").over(Window.partitionBy("typist_id"))))
+    median = (ranked.where(F.col("_upto") * 2 >= F.col("_total"))
+              .groupBy("typist_id").agg(F.min("presses").alias("median_burst_presses")))
+
+    n_bursts = F.coalesce(F.col("n_bursts"), F.lit(0)).cast("long")
+    burst_presses = F.coalesce(F.col("burst_presses"), F.lit(0)).cast("long")
+    span_s = F.col("span_us").cast("double") / F.lit(1_000_000.0)
+    return (totals.join(median, "typist_id", "left")
+            .select("typist_id", n_bursts.alias("n_bursts"), burst_presses.alias("burst_presses"),
+                    F.coalesce(F.col("lone_presses"), F.lit(0)).cast("long").alias("lone_presses"),
+                    F.try_divide(burst_presses, n_bursts).alias("mean_burst_presses"),
+                    F.col("median_burst_presses").cast("long").alias("median_burst_presses"),
+                    F.col("max_burst_presses").cast("long").alias("max_burst_presses"),
+                    F.try_divide(span_s, n_bursts).alias("mean_burst_seconds"),
+                    F.when(F.col("span_us") > 0, (burst_presses - n_bursts) / span_s)
+                    .alias("presses_per_second")))

@@ -681,3 +681,41 @@ loads AS (
 SELECT l.layout_id, l.home_key, f.hand, l.presses,
        l.presses / sum(l.presses) OVER (PARTITION BY l.layout_id) AS share
 FROM loads l JOIN fingers f ON f.layout_id = l.layout_id AND f.home_key = l.home_key"""
+
+SESSION_TYPING_BURSTS = "WITH " + _EVENTS_CTE + """,
+steps AS (
+  SELECT session, line_no, event_us,
+         CASE WHEN event_us - lag(event_us) OVER w < 1000000 THEN 0 ELSE 1 END AS opens
+  FROM events WHERE event_us IS NOT NULL
+  WINDOW w AS (PARTITION BY session ORDER BY event_us, line_no)
+),
+numbered AS (
+  SELECT session, event_us,
+         sum(opens) OVER (PARTITION BY session ORDER BY event_us, line_no
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS burst
+  FROM steps
+),
+bursts AS (
+  SELECT s.typist_id, count(*) AS presses, max(n.event_us) - min(n.event_us) AS span_us
+  FROM numbered n JOIN capture_sessions s ON n.session = s.session_file
+  WHERE s.typist_id IS NOT NULL
+  GROUP BY s.typist_id, n.session, n.burst
+),
+agg AS (
+  SELECT typist_id,
+         count(*) FILTER (WHERE presses >= 2) AS n_bursts,
+         coalesce(sum(presses) FILTER (WHERE presses >= 2), 0) AS burst_presses,
+         count(*) FILTER (WHERE presses = 1) AS lone_presses,
+         quantile_disc(presses, 0.5) FILTER (WHERE presses >= 2) AS median_burst_presses,
+         max(presses) FILTER (WHERE presses >= 2) AS max_burst_presses,
+         sum(span_us) FILTER (WHERE presses >= 2) AS span_us
+  FROM bursts GROUP BY typist_id
+)
+SELECT typist_id, n_bursts, CAST(burst_presses AS BIGINT) AS burst_presses, lone_presses,
+       CASE WHEN n_bursts > 0 THEN burst_presses / n_bursts END AS mean_burst_presses,
+       CAST(median_burst_presses AS BIGINT) AS median_burst_presses,
+       CAST(max_burst_presses AS BIGINT) AS max_burst_presses,
+       CASE WHEN n_bursts > 0 THEN span_us / 1000000.0 / n_bursts END AS mean_burst_seconds,
+       CASE WHEN span_us > 0 THEN (burst_presses - n_bursts) / (span_us / 1000000.0) END
+         AS presses_per_second
+FROM agg"""

@@ -19,7 +19,7 @@ from typelens.operators import keymaps as km
 from typelens.operators import layout as lay
 from typelens.operators import sessions as ses
 from typelens.operators import typists as typ
-from typelens.operators.sequence import quick_pairs, with_following_key as _with_following
+from typelens.operators.sequence import quick_pairs, typing_bursts, with_following_key as _with_following
 from typelens.sources import bigram_exports as bex
 from typelens.sources import keypress_log as klog
 from typelens.sources import layouts as lsrc
@@ -286,6 +286,10 @@ def typing_speed_per_typist(spark: SparkSession, folder: str) -> DataFrame:
     return typ.typing_speed_per_typist(quick_pairs(_events(spark, folder)), _sessions(spark, folder))
 
 
+def session_typing_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    return typ.session_typing_bursts(typing_bursts(_events(spark, folder)), _sessions(spark, folder))
+
+
 def _typist_cleaned_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return typ.typist_pair_counts(fq.cleaned_pairs(_events(spark, folder)), _sessions(spark, folder))
 
