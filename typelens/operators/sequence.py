@@ -31,10 +31,17 @@ def with_following_key(events: DataFrame, slice_us: int = SEQUENCE_SLICE_US) ->
     (one row per slice, marked by the same slice window) joined back on
     (session, slice). The per-slice table is small next to the events; the
     join never moves the events a second time.
+
+    The events are shuffled once, explicitly on (session, slice): the event
+    window and the head window read the same exchange, so the log is parsed
+    and shuffled once, and the join on plain (session, slice) equality keeps
+    that partitioning and moves only the heads. The log's file name is
+    always filled; a row without one would get no link across slices.
     """
     cols = events.columns
     sliced = events.withColumn(
-        "_slice", F.floor(F.col("event_us") / F.lit(slice_us)).cast("long"))
+        "_slice", F.floor(F.col("event_us") / F.lit(slice_us)).cast("long")
+    ).repartition("session", "_slice")
     in_slice = Window.partitionBy("session", "_slice").orderBy("event_us", "line_no")
     carried = F.struct("event_us", "normalized_name", "type")
     linked = (sliced
@@ -50,8 +57,8 @@ def with_following_key(events: DataFrame, slice_us: int = SEQUENCE_SLICE_US) ->
                          F.lead("_head").over(by_slice).alias("_next_head"))
                  .where(F.col("_next_head").isNotNull()))
 
-    joined = linked.join(next_head, F.col("session").eqNullSafe(F.col("_h_session"))
-                         & F.col("_slice").eqNullSafe(F.col("_prev_slice")), "left")
+    joined = linked.join(next_head, (F.col("session") == F.col("_h_session"))
+                         & (F.col("_slice") == F.col("_prev_slice")), "left")
     timed_row = F.col("event_us").isNotNull()
     nxt = F.when(timed_row, F.coalesce(F.col("_nxt"), F.col("_next_head")))
     out = (joined.withColumn("_f", nxt)
