@@ -1,5 +1,6 @@
 """Parsing, classification and quick pairs on small logs built by the tests."""
 
+import datetime
 import random
 
 from hypothesis import given, settings
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from typelens.operators import events as ev
 from typelens.operators import frequency as fq
 from typelens.operators.sequence import quick_pairs, with_following_key
+from typelens.operators.sessions import session_summary
 from typelens.sources.keypress_log import read_keypress_log
-from helpers import keypress_log, log_line, typed_log
+from helpers import CAPTURE_SCHEMA, keypress_log, log_line, typed_log
 
 T0 = 1767225600.0
 
@@ -193,3 +195,30 @@ def test_quick_pairs_across_slices_equal_a_whole_session_sort(spark, rows):
     got = sorted(((r.session, r.event_us, r.following_us, r.name, r.following_name)
                   for r in quick_pairs(df, followup_us=300_000, slice_us=300_000).collect()), key=str)
     assert got == _brute_force_pairs(events, 300_000)
+
+
+def test_session_summary_counts_untimed_lines_spread_over_blocks(spark):
+    # Made-up logs: cut-off and empty lines between quick and slow presses.
+    log = keypress_log(spark, {
+        "s": [log_line("A", T0), '{"name": "B", "ti', log_line("B", T0 + 0.5), "",
+              log_line("C", T0 + 0.9), log_line(None, None), '{"na', log_line("D", T0 + 5.0),
+              "\x00\x00", log_line("E", T0 + 5.2)],
+        "t": ['{"cut', ""],
+    })
+    sessions = spark.createDataFrame(
+        [("s", 1, None, None, None, datetime.datetime(2026, 1, 1)),
+         ("u", 2, None, None, None, datetime.datetime(2026, 1, 1))], CAPTURE_SCHEMA)
+    events = ev.keypress_events(log)
+    expected = {r.session: (r.n_events, r.n_corrupt) for r in
+                events.groupBy("session").agg(F.count(F.lit(1)).alias("n_events"),
+                                              F.count(F.when(F.col("corrupt"), 1)).alias("n_corrupt")).collect()}
+    # Blocks of two lines put the untimed lines of one session in several groups.
+    got = {r.session: r for r in session_summary(events, sessions, block=2).collect()}
+    assert set(got) == {"s", "t", "u"}
+    s, t, u = got["s"], got["t"], got["u"]
+    assert (s.n_events, s.n_corrupt) == expected["s"] and s.n_events == 10
+    assert (s.first_us, s.last_us) == (int(T0 * 1e6), int((T0 + 5.2) * 1e6))
+    # A-B, B-C and D-E are quick; C-D is not.
+    assert s.n_pairs == 3 and s.listed
+    assert (t.n_events, t.n_corrupt, t.n_pairs, t.first_us, t.listed) == (2, expected["t"][1], 0, None, False)
+    assert (u.n_events, u.n_pairs, u.listed) == (0, 0, True)

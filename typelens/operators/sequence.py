@@ -69,28 +69,56 @@ def with_following_key(events: DataFrame, slice_us: int = SEQUENCE_SLICE_US) ->
     return out.select(*cols, "following_us", "following_name", "following_type", "gap_us")
 
 
-def _linked_slices(events: DataFrame, followup_us: int, slice_us: int):
+def _linked_slices(events: DataFrame, followup_us: int, slice_us: int,
+                   extra: tuple = (), untimed_block: int | None = None):
     """Timed events in (session, slice) windows with their successor ``_nxt``.
 
     Events of the first ``followup_us`` of a slice are copied into the
     previous slice as ``_sentinel`` rows, so the last event of a slice
     finds its successor when that successor can be quick. Returns the rows
     (sentinels included) and the window they were ordered in.
+
+    With ``untimed_block``, events with null event_us are kept too, in
+    windows of their own per block of that many lines (``_ublock``, null
+    for timed rows); their successor is never quick.
     """
     if followup_us > slice_us:
         raise ValueError("the slice must be at least as wide as the pair threshold")
-    timed = (events.where(F.col("event_us").isNotNull())
-             .select("session", "event_us", "line_no", "normalized_name", "type",
-                     F.floor(F.col("event_us") / F.lit(slice_us)).cast("long").alias("_slice")))
+    kept = events if untimed_block is not None else events.where(F.col("event_us").isNotNull())
+    timed = kept.select("session", "event_us", "line_no", "normalized_name", "type", *extra,
+                        F.floor(F.col("event_us") / F.lit(slice_us)).cast("long").alias("_slice"))
     early = (F.col("event_us") - F.col("_slice") * F.lit(slice_us)) < F.lit(followup_us)
     copies = F.when(early, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
     placed = (timed.select("*", F.explode(copies).alias("_sentinel"))
               .withColumn("_slice", F.col("_slice") - F.col("_sentinel").cast("long")))
-    in_slice = Window.partitionBy("session", "_slice").orderBy("event_us", "line_no", "_sentinel")
+    keys = ["session", "_slice"]
+    if untimed_block is not None:
+        placed = placed.withColumn("_ublock", F.when(
+            F.col("event_us").isNull(), F.floor(F.col("line_no") / F.lit(untimed_block)).cast("long")))
+        keys.append("_ublock")
+    in_slice = Window.partitionBy(*keys).orderBy("event_us", "line_no", "_sentinel")
     nxt = F.lead(F.struct("event_us", "normalized_name", "type")).over(in_slice)
     return placed.withColumn("_nxt", nxt), in_slice
 
 
+def with_quick_successor(events: DataFrame, extra: tuple = (), followup_us: int = FOLLOWUP_US,
+                         slice_us: int = SEQUENCE_SLICE_US, untimed_block: int = 65_536) -> DataFrame:
+    """Every event, timed or not, with ``quick_next``: whether the next timed
+    event of its session follows less than ``followup_us`` later, that is,
+    whether the event opens a quick pair.
+
+    Columns: session, event_us, line_no, the ``extra`` columns, quick_next,
+    and the grouping columns _slice and _ublock; the rows come clustered on
+    (session, _slice, _ublock), so per-session totals can be reduced per
+    group in place and only one row per group shuffled on.
+    """
+    placed, _ = _linked_slices(events, followup_us, slice_us, extra, untimed_block)
+    quick = F.coalesce((F.col("_nxt.event_us") - F.col("event_us")) < F.lit(followup_us), F.lit(False))
+    return (placed.where(~F.col("_sentinel"))
+            .select("session", "event_us", "line_no", *extra, quick.alias("quick_next"),
+                    "_slice", "_ublock"))
+
+
 def quick_pairs(events: DataFrame, followup_us: int = FOLLOWUP_US,
                 slice_us: int = SEQUENCE_SLICE_US) -> DataFrame:
     """Consecutive events of a session whose gap is below ``followup_us``.

@@ -7,23 +7,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from typelens.functions.time import hour_start_us
+from typelens.operators.sequence import with_quick_successor
 
 # Lines per block when scanning a session in line order; a session spans
 # many blocks, so no single task holds a whole long session.
 LINE_BLOCK = 65_536
 
 
-def session_summary(events: DataFrame, pairs: DataFrame, sessions: DataFrame) -> DataFrame:
+def session_summary(events: DataFrame, sessions: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
     """session, n_events, n_corrupt, first_us, last_us, n_pairs, listed for
-    every session of the log or the manifest."""
-    ev = events.groupBy("session").agg(
+    every session of the log or the manifest.
+
+    Counts, time range and quick pairs come from one pass over the events:
+    each (session, slice) group, and each block of untimed lines, is reduced
+    where the pair window left it, and one row per group is then summed per
+    session.
+    """
+    flagged = with_quick_successor(events, extra=("corrupt",), untimed_block=block)
+    per_group = flagged.groupBy("session", "_slice", "_ublock").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count(F.when(F.col("corrupt"), 1)).alias("n_corrupt"),
-        F.min("event_us").alias("first_us"), F.max("event_us").alias("last_us"))
-    pr = pairs.groupBy("session").agg(F.count(F.lit(1)).alias("n_pairs"))
+        F.min("event_us").alias("first_us"), F.max("event_us").alias("last_us"),
+        F.count(F.when(F.col("quick_next"), 1)).alias("n_pairs"))
+    ev = per_group.groupBy("session").agg(
+        F.sum("n_events").alias("n_events"), F.sum("n_corrupt").alias("n_corrupt"),
+        F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"),
+        F.sum("n_pairs").alias("n_pairs"))
     listed = sessions.select(F.col("session_file").alias("session")).distinct() \
         .withColumn("listed", F.lit(True))
-    out = ev.join(pr, "session", "left").join(listed, "session", "full")
+    out = ev.join(listed, "session", "full")
     return out.select(
         "session",
         F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"),

@@ -303,8 +303,7 @@ def approx_distinct_bigrams_per_typist(spark: SparkSession, folder: str) -> Data
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
-    events = _events(spark, folder)
-    return ses.session_summary(events, quick_pairs(events), _sessions(spark, folder))
+    return ses.session_summary(_events(spark, folder), _sessions(spark, folder))
 
 
 def out_of_order_sessions(spark: SparkSession, folder: str) -> DataFrame:
