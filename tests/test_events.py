@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from typelens.operators import events as ev
 from typelens.operators import frequency as fq
 from typelens.operators.sequence import quick_pairs, with_following_key
-from typelens.operators.sessions import session_summary
+from typelens.operators.sessions import out_of_order_sessions, session_summary
 from typelens.sources.keypress_log import read_keypress_log
 from helpers import CAPTURE_SCHEMA, keypress_log, log_line, typed_log
 
@@ -222,3 +222,28 @@ def test_session_summary_counts_untimed_lines_spread_over_blocks(spark):
     assert s.n_pairs == 3 and s.listed
     assert (t.n_events, t.n_corrupt, t.n_pairs, t.first_us, t.listed) == (2, expected["t"][1], 0, None, False)
     assert (u.n_events, u.n_pairs, u.listed) == (0, 0, True)
+
+
+def test_out_of_order_sessions_across_small_blocks_equal_a_line_scan(spark):
+    rng = random.Random(7)
+    rows = []
+    for s in ("a", "b", "c"):
+        t = 0
+        for line_no in range(40):
+            t += rng.randint(-3, 5)
+            rows.append((s, line_no, None if rng.random() < 0.1 else t))
+    rows += [("a", 5, rows[5][2])]  # a repeated line
+    rows += [("c", i, i) for i in range(40, 45)]  # c: tail in order
+    expected = {}
+    for s in ("a", "b", "c"):
+        lines = sorted({(n, t) for ss, n, t in rows if ss == s and t is not None})
+        best, backs = None, []
+        for _, t in lines:
+            if best is not None and t < best:
+                backs.append(best - t)
+            best = t if best is None else max(best, t)
+        if backs:
+            expected[s] = (len(backs), max(backs))
+    df = spark.createDataFrame(rows, "session string, line_no long, event_us long")
+    got = {r.session: (r.n_back, r.max_back_us) for r in out_of_order_sessions(df, block=2).collect()}
+    assert got == expected and expected

@@ -51,11 +51,19 @@ def out_of_order_sessions(events: DataFrame, block: int = LINE_BLOCK) -> DataFra
     A step back is a line whose event_us is below the greatest event_us of
     earlier lines. The running maximum is computed per block of lines, and
     the maximum of all earlier blocks comes from a small per-block table.
+
+    The lines are shuffled once, explicitly on (session, block); repeated
+    lines are dropped within that partitioning, and the block maxima and the
+    running maxima read the same exchange.
     """
-    lines = (events.where(F.col("event_us").isNotNull())
-             .select("session", "line_no", "event_us")
-             .dropDuplicates(["session", "line_no", "event_us"])
-             .withColumn("_block", F.floor(F.col("line_no") / F.lit(block)).cast("long")))
+    # The log's file name and line number are always filled; stating it here
+    # keeps both uses of the lines the same plan.
+    filled = F.col("event_us").isNotNull() & F.col("session").isNotNull() & F.col("line_no").isNotNull()
+    lines = (events.where(filled)
+             .select("session", "line_no", "event_us",
+                     F.floor(F.col("line_no") / F.lit(block)).cast("long").alias("_block"))
+             .repartition("session", "_block")
+             .dropDuplicates(["session", "_block", "line_no", "event_us"]))
     block_max = lines.groupBy("session", "_block").agg(F.max("event_us").alias("_bmax"))
     before = Window.partitionBy("session").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select("session", "_block", F.max("_bmax").over(before).alias("_prior"))
