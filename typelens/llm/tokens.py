@@ -71,6 +71,15 @@ def string_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def tokenizer_definition(name: str, folder: str | None = None) -> str:
+    """JSON text of tokenizer file ``name`` in ``folder``, by default the one TOKENIZER_DIR names.
+
+    Read where the job is planned, so that executors need no copy of the file.
+    """
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
 def blocks_of(offsets: np.ndarray, most: int = BLOCK_BYTES):
     """Yield (first, last) ranges of texts of at most ``most`` bytes together, one text at least."""
     first, n = 0, len(offsets) - 1
@@ -81,22 +90,23 @@ def blocks_of(offsets: np.ndarray, most: int = BLOCK_BYTES):
 
 
 class TextEncoder:
-    """Encodes string columns to the ids that the ``tokenizers`` file at ``path`` gives."""
+    """Encodes string columns to the ids that a ``tokenizers`` definition (its JSON text) gives."""
 
     _loaded: dict[str, "TextEncoder"] = {}
 
-    def __init__(self, path: str):
+    def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = Tokenizer.from_str(definition)
         self._forget()
 
     @classmethod
-    def load(cls, path: str) -> "TextEncoder":
-        """The encoder of this worker process for ``path``."""
-        if path not in cls._loaded:
-            cls._loaded[path] = cls(path)
-        return cls._loaded[path]
+    def load(cls, definition: str) -> "TextEncoder":
+        """The encoder of this worker process, with what it remembers from earlier tasks."""
+        if definition not in cls._loaded:
+            cls._loaded.clear()
+            cls._loaded[definition] = cls(definition)
+        return cls._loaded[definition]
 
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_binary())
