@@ -158,9 +158,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     times their common shingles are at least ``percent`` times all they have.
 
     Returns one row per row of ``docs`` (doc_id, text): doc_id, text_hash
-    (xxhash64 of the text), n_shingles, component_id (smallest doc_id of the
-    component) and kept (whether doc_id is that). Null texts and texts without
-    words have no shingles and are their own component. Rows of equal doc_id
+    (xxhash64 of the text), n_shingles, component (a key of its own), component_id
+    (smallest doc_id there) and kept (whether doc_id is that). Null texts and texts without
+    words have no shingles, no key, and are their own component. Rows of equal doc_id
     are compared each by its own text; a row without doc_id joins components,
     and its component_id is null only if all others there lack one too. Such a
     component keeps all its rows. Other columns are ignored.
@@ -197,10 +197,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     smallest = labelled.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
     return labelled.join(smallest, "root", "left").select(
-        "doc_id", "text_hash", "n_shingles", component.alias("component_id"),
+        "doc_id", "text_hash", "n_shingles", F.col("root").alias("component"), component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Component of every document of ``documents``, linked by 80 % of their 4-word shingles."""
-    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), shingle=4).drop("text_hash")
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), shingle=4).drop("text_hash", "component")

@@ -24,8 +24,9 @@ PART_WORDS = 2_000_000
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _FOUND = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("spans", _SPANS),
-                    ("items", pa.list_(pa.string())), ("text", pa.string())])
-_FOUND_SQL = "doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<string>, text string"
+                    ("items", pa.list_(pa.string())), ("text_hash", pa.int64()), ("text", pa.string())])
+_FOUND_SQL = ("doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<string>, "
+              "text_hash long, text string")
 
 
 @dataclass
@@ -149,6 +150,7 @@ def _search(batches, phrases: Phrases, slack: int, last_part: bool):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(first, last - first), pa.array(np.diff(words.of_text), pa.int64()),
                  pa.array(spans, _SPANS), pa.array(items, pa.list_(pa.string())),
+                 batch.column("text_hash").slice(first, last - first),
                  pa.nulls(len(text), pa.string()) if last_part else text.cast(pa.string())], schema=_FOUND)
 
 
@@ -177,13 +179,13 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 10, slac
 
     Returns one row per row of ``docs``, with null or repeated doc_id too:
     doc_id, n_words, spans (word ranges covered by phrases, end exclusive,
-    joined where they touch) and items (ids, as sorted strings, of the items
-    with a phrase there). Null and empty texts have no words; items without id
+    joined where they touch), items (ids, as sorted strings, of the items with a
+    phrase there) and text_hash (xxhash64 of the text). Null and empty texts have no words; items without id
     or text are not searched for. Other columns are ignored.
     """
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.expr("cast(array() AS array<struct<start:int,end:int>>)").alias("spans"),
-                        F.expr("cast(array() AS array<string>)").alias("items"))
+                        F.expr("cast(array() AS array<string>)").alias("items"), F.xxhash64("text").alias("text_hash"))
     parts = _parts(benchmark)
     for k, (items, texts) in enumerate(parts):
         phrases = phrases_of(items, texts, window)

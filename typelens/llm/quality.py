@@ -34,6 +34,9 @@ SHARD_BYTES = 64 << 20
 # Trusted rows up to this number are sent to all tasks; more are joined by a shuffle.
 BROADCAST_ROWS = 4_000_000
 
+# One in so many trusted documents is kept from the model, to see how text that is new to it scores.
+HELD_BACK = 4
+
 # Words of average text added to each document, so that a few odd words do not condemn a short one.
 PRIOR_WORDS = 30
 
@@ -206,27 +209,28 @@ def perplexity_filter(docs: DataFrame, trusted: DataFrame, quantile: float = 0.9
     """Judge documents by their perplexity under a model of the trusted ones.
 
     ``docs`` has doc_id, text and lang; ``trusted`` has the doc_id of every
-    document to learn from, and all of their texts are counted. The limit of a
-    language is ``slack`` times the perplexity that the share ``quantile`` of its
-    trusted documents stays within. Each text is scored together with
+    document to learn from. One in HELD_BACK of them is not counted into the
+    model but sets the limits: that of a language is ``slack`` times the
+    perplexity that the share ``quantile`` of its held-back documents stays within. Each text is scored together with
     PRIOR_WORDS words of the language's average.
 
     Returns one row per row of ``docs``: doc_id, text_hash (xxhash64 of the
     text), lang, n_words, perplexity, limit and kept. Null lang is a language of
-    its own. A language without trusted documents has no limit and keeps all;
+    its own. A language without held-back documents has no limit and keeps all;
     texts without words are kept. Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), "lang",
                         F.xxhash64("text").alias("text_hash"))
-    trusted = trusted.select("doc_id").dropna().distinct()
+    trusted = trusted.select("doc_id").dropna().distinct().withColumn(
+        "held_back", F.pmod(F.xxhash64("doc_id"), F.lit(HELD_BACK)) == 0)
     if trusted.count() <= BROADCAST_ROWS:
         trusted = F.broadcast(trusted)
-    model, pairs = train(texts.join(trusted, "doc_id", "left_semi").select("text"))
+    model, pairs = train(texts.join(trusted, "doc_id").where("NOT held_back").select("text"))
     scores = log_probability(texts.select("text", "text_hash"), model, pairs)
-    judged = (texts.drop("text").join(scores, "text_hash").join(trusted.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    judged = (texts.drop("text").join(scores, "text_hash").join(trusted, "doc_id", "left")
               .withColumn("language", F.coalesce("lang", F.lit("")))).checkpoint()
-    learned = judged.where("trusted AND n_words > 0")
+    learned = judged.where("held_back AND n_words > 0")
     means = learned.groupBy("language").agg((F.sum("log_p") / F.sum("n_words")).alias("mean"))
 
     def with_perplexity(rows: DataFrame) -> DataFrame:

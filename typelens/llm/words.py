@@ -118,6 +118,18 @@ def windows(hashes: np.ndarray, k: int) -> np.ndarray:
         size *= 2
 
 
+class RangeHashes:
+    """Hashes of ranges of a list of hashes; a part can be taken out of a range by subtraction."""
+
+    def __init__(self, hashes: np.ndarray):
+        self._sums = np.zeros(len(hashes) + 1, np.uint64)
+        np.cumsum(hashes * _powers(_BASE, len(hashes))[:len(hashes)], out=self._sums[1:])
+
+    def between(self, first: np.ndarray, last: np.ndarray, origin: np.ndarray) -> np.ndarray:
+        """Hash of the values first:last by their distance from ``origin``; no origin is after its last value."""
+        return (self._sums[last] - self._sums[first]) * _powers(_INVERSE, len(self._sums))[origin]
+
+
 def starts_inside(of_text: np.ndarray, k: int) -> np.ndarray:
     """Whether the run of k words from each word stays in its text; as many entries as windows()."""
     n = int(of_text[-1]) - k + 1
