@@ -2,10 +2,10 @@
 
 Documents with the same set of shingles are one node from the start. Nodes that
 agree on all minima of a band share a bucket. Members of a bucket are compared
-with its first member only, not with each other, and the links found join into
-components. Where a bucket still spans several components, its members outside
+with its most central member only, not with each other, and the links found join
+into components. Where a bucket still spans several components, its members outside
 the commonest one are compared with the rest, so no link is lost to the choice
-of the first member.
+of that member.
 """
 
 from __future__ import annotations
@@ -174,8 +174,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         F.first("bands").alias("bands")).checkpoint()
 
     members = nodes.select("node", F.explode("bands").alias("band"))
-    firsts = members.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
-    shared = members.join(firsts.drop("n"), "band").checkpoint()
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    met = members.join(sizes, "band").checkpoint()
+    # The text that copies were made from meets more of them than they meet each other.
+    central = met.groupBy("node").agg(F.sum("n").alias("meets"))
+    heads = met.join(central, "node").groupBy("band").agg(F.max(F.struct("meets", "node"))["node"].alias("head"))
+    shared = met.drop("n").join(heads, "band").checkpoint()
     pairs = shared.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
     roots = connected_components(confirmed_links(pairs, nodes, texts, shingle, percent))
 
