@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from typelens.llm.counts import broadcast_if_small
 from typelens.llm.tokens import blocks_of, string_buffers
 from typelens.llm.words import RangeHashes, find_words, mix, starts_inside, windows
 from typelens.session import ensure_checkpoint_dir
@@ -148,9 +149,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.xxhash64("text").alias("text_hash"))
-    templates = line_templates(texts.select("text"), min_docs).checkpoint()
-    if templates.count() <= BROADCAST_ROWS:
-        templates = F.broadcast(templates)
+    templates = broadcast_if_small(line_templates(texts.select("text"), min_docs).checkpoint(), BROADCAST_ROWS)
     found = (texts.mapInArrow(_lines, "doc_id long, text_hash long, line int, path long").join(templates, "path", "left_semi")
              .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
              .agg(F.collect_set("line").alias("lines")))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from typelens.llm.counts import broadcast_if_small, commonest
 from typelens.llm.tokens import blocks_of, string_buffers
 from typelens.llm.words import find_words
 from typelens.session import ensure_checkpoint_dir
@@ -26,12 +27,13 @@ WORDS = 65_535
 UNKNOWN = WORDS
 
 # Pairs scored where the document is read.
-COMMON_PAIRS = 1 << 17
+COMMON_PAIRS = 1 << 20
 
 # UTF-8 bytes of text whose rarer pairs meet in one shard.
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 32 << 20
 
-# Trusted rows up to this number are sent to all tasks; more are joined by a shuffle.
+# Languages up to this number are sent to all tasks, as are trusted rows up to the next; more are joined by a shuffle.
+BROADCAST_LANGUAGES = 10_000
 BROADCAST_ROWS = 4_000_000
 
 # One in so many trusted documents is kept from the model, to see how text that is new to it scores.
@@ -84,7 +86,7 @@ def _blocks(batches):
     """Yield (batch, first text, last text, words) for blocks of texts."""
     for batch in batches:
         data, offsets = string_buffers(batch.column("text"))
-        for first, last in blocks_of(offsets):
+        for first, last in blocks_of(offsets, 4 << 20):
             yield batch, first, last, find_words(data[offsets[first]:offsets[last]],
                                                  offsets[first:last + 1] - offsets[first])
 
@@ -112,8 +114,8 @@ def _count_pairs(batches, model: PairModel):
 def train(trusted: DataFrame) -> tuple[PairModel, DataFrame]:
     """The model of all ``trusted`` texts, and their pair counts (pair, n) as a table that stays distributed."""
     words = trusted.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
-    chosen = [r.word for r in words.orderBy(F.desc("n"), "word").limit(WORDS).collect()]
-    model = PairModel(np.sort(np.array(chosen, np.int64).view(np.uint64)), *[np.zeros(0)] * 4,
+    chosen = commonest(words, WORDS).column("word").to_numpy().view(np.uint64)
+    model = PairModel(np.sort(chosen), *[np.zeros(0)] * 4,
                       unlisted=math.log(max(1, words.count() - len(chosen))), pairs=np.zeros(0), gains=np.zeros(0))
     pairs = trusted.mapInArrow(lambda b: _count_pairs(b, model), "pair long, n long").groupBy("pair").agg(
         F.sum("n").alias("n")).checkpoint()
@@ -130,9 +132,9 @@ def train(trusted: DataFrame) -> tuple[PairModel, DataFrame]:
     model.rest = np.log(np.where(total > 0, model.discounts @ kinds / np.maximum(total, 1), 1))
     # Half a pair more for every word, so that none is impossible.
     model.alone = np.log((before + 0.5) / (before.sum() + 0.5 * len(before)))
-    common = np.array(pairs.orderBy(F.desc("n"), "pair").limit(COMMON_PAIRS).collect(), np.int64).reshape(-1, 2)
-    common = common[np.argsort(common[:, 0])]
-    model.pairs, model.gains = common[:, 0], model.gain(common[:, 0], common[:, 1])
+    common = commonest(pairs, COMMON_PAIRS).sort_by("pair")
+    values, n = common.column("pair").to_numpy(), common.column("n").to_numpy()
+    model.pairs, model.gains = values.astype(np.uint32), model.gain(values, n).astype(np.float32)
     return model, pairs
 
 
@@ -143,7 +145,8 @@ def _shard_of(pair, shards: int):
 
 def _score_common(batches, model: PairModel, shards: int):
     """Rows per block and shard: what is known of its texts here, and the pairs to be looked up."""
-    schema = pa.schema([("shard", pa.int64()), ("known", pa.binary()), ("texts", pa.binary()), ("pairs", pa.binary())])
+    schema = pa.schema([("shard", pa.int64()), ("home", pa.int64()), ("known", pa.binary()), ("texts", pa.binary()),
+                        ("pairs", pa.binary())])
     for batch, first, last, words in _blocks(batches):
         numbers = model.number(words.hashes)
         pairs, at = _pairs(numbers, words.of_text)
@@ -166,46 +169,57 @@ def _score_common(batches, model: PairModel, shards: int):
         for s in np.union1d(shard, [home]).astype(int):
             own = order[cuts[s]:cuts[s + 1]]
             texts, counts = np.unique(text[own], return_counts=True)
-            rows.append({"shard": s, "texts": np.column_stack([hashes[texts], counts]).tobytes(),
+            rows.append({"shard": s, "home": home, "texts": np.column_stack([hashes[texts], counts]).tobytes(),
                          "pairs": pairs[own].astype(np.uint32).tobytes(), "known": np.column_stack(
                              [hashes, sums.view(np.int64), lengths]).tobytes() if s == home else b""})
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _score_rest(asked: pa.Table, counted: pa.Table, model: PairModel) -> pa.Table:
-    """Log-probability and number of words of each text, as far as one shard knows them."""
+    """What one shard knows of the texts, packed into a row for each of their homes: text, log-probability, words."""
     seen = counted.column("pair").to_numpy()
     order = np.argsort(seen)
     seen, gains = seen[order], model.gain(seen, counted.column("n").to_numpy())[order]
-    hashes, sums, lengths = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0, np.int64)]
+    found: dict[int, list[bytes]] = {}
     for row in asked.to_pylist():
-        known = np.frombuffer(row["known"], np.int64).reshape(-1, 3)
-        hashes.append(known[:, 0])
-        sums.append(np.ascontiguousarray(known[:, 1]).view(np.float64))
-        lengths.append(known[:, 2])
+        parts = found.setdefault(row["home"], [])
+        parts.append(row["known"])
         texts, pairs = np.frombuffer(row["texts"], np.int64).reshape(-1, 2), np.frombuffer(row["pairs"], np.uint32)
         if len(seen) and len(pairs):
             at = np.minimum(np.searchsorted(seen, pairs), len(seen) - 1)
-            hashes.append(texts[:, 0])
-            sums.append(np.add.reduceat(np.where(seen[at] == pairs, gains[at], 0),
-                                        np.cumsum(texts[:, 1]) - texts[:, 1]))
-            lengths.append(np.zeros(len(texts), np.int64))
-    return pa.table({"text_hash": np.concatenate(hashes), "log_p": np.concatenate(sums),
-                     "n_words": np.concatenate(lengths)})
+            sums = np.add.reduceat(np.where(seen[at] == pairs, gains[at], 0), np.cumsum(texts[:, 1]) - texts[:, 1])
+            some = sums != 0
+            parts.append(np.column_stack([texts[some, 0], sums[some].view(np.int64), np.zeros(some.sum(), np.int64)]).tobytes())
+    return pa.table({"home": pa.array(found, pa.int64()), "known": pa.array(map(b"".join, found.values()), pa.binary())})
+
+
+def _add_up(home: pa.Table) -> pa.Table:
+    """One row per text: sums over all shards, and how many copies of it they hold."""
+    known = np.frombuffer(b"".join(home.column("known").to_pylist()), np.int64).reshape(-1, 3)
+    texts, at = np.unique(known[:, 0], return_inverse=True)
+    log_p = np.bincount(at, np.ascontiguousarray(known[:, 1]).view(np.float64), len(texts))
+    # Only the entry from the text's own block has words; texts without words score 0 and need no count.
+    copies = np.bincount(at[known[:, 2] > 0], minlength=len(texts))
+    return pa.table({"text_hash": texts, "log_p": log_p, "n_words": np.bincount(at, known[:, 2], len(texts)).astype(np.int64),
+                     "copies": copies})
 
 
 def log_probability(texts: DataFrame, model: PairModel, pairs: DataFrame) -> DataFrame:
-    """(text_hash, log_p, n_words) for each different text; equal texts are added up in both sums."""
+    """(text_hash, log_p, n_words) for each different text."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, math.ceil(size / SHARD_BYTES))
-    asked = texts.mapInArrow(lambda b: _score_common(b, model, shards), "shard long, known binary, texts binary, pairs binary")
+    asked = texts.mapInArrow(lambda b: _score_common(b, model, shards),
+                             "shard long, home long, known binary, texts binary, pairs binary")
     counted = pairs.withColumn("shard", _shard_of(F.col("pair"), shards))
-    return asked.groupBy("shard").cogroup(counted.groupBy("shard")).applyInArrow(
-        lambda a, c: _score_rest(a, c, model), "text_hash long, log_p double, n_words long").groupBy("text_hash").agg(
-        F.sum("log_p").alias("log_p"), F.sum("n_words").alias("n_words"))
+    found = asked.groupBy("shard").cogroup(counted.groupBy("shard")).applyInArrow(
+        lambda a, c: _score_rest(a, c, model), "home long, known binary")
+    summed = found.groupBy("home").applyInArrow(_add_up, "text_hash long, log_p double, n_words long, copies long")
+    copies = F.greatest(F.sum("copies"), F.lit(1))
+    return summed.groupBy("text_hash").agg(
+        (F.sum("log_p") / copies).alias("log_p"), (F.sum("n_words") / copies).cast("long").alias("n_words"))
 
 
-def perplexity_filter(docs: DataFrame, trusted: DataFrame, quantile: float = 0.998, slack: float = 1.1) -> DataFrame:
+def perplexity_filter(docs: DataFrame, trusted: DataFrame, quantile: float = 0.998, slack: float = 1.3) -> DataFrame:
     """Judge documents by their perplexity under a model of the trusted ones.
 
     ``docs`` has doc_id, text and lang; ``trusted`` has the doc_id of every
@@ -224,14 +238,14 @@ def perplexity_filter(docs: DataFrame, trusted: DataFrame, quantile: float = 0.9
                         F.xxhash64("text").alias("text_hash"))
     trusted = trusted.select("doc_id").dropna().distinct().withColumn(
         "held_back", F.pmod(F.xxhash64("doc_id"), F.lit(HELD_BACK)) == 0)
-    if trusted.count() <= BROADCAST_ROWS:
-        trusted = F.broadcast(trusted)
+    trusted = broadcast_if_small(trusted, BROADCAST_ROWS)
     model, pairs = train(texts.join(trusted, "doc_id").where("NOT held_back").select("text"))
     scores = log_probability(texts.select("text", "text_hash"), model, pairs)
     judged = (texts.drop("text").join(scores, "text_hash").join(trusted, "doc_id", "left")
               .withColumn("language", F.coalesce("lang", F.lit("")))).checkpoint()
     learned = judged.where("held_back AND n_words > 0")
     means = learned.groupBy("language").agg((F.sum("log_p") / F.sum("n_words")).alias("mean"))
+    means = broadcast_if_small(means, BROADCAST_LANGUAGES)
 
     def with_perplexity(rows: DataFrame) -> DataFrame:
         mean = F.coalesce("mean", F.lit(0.0))
@@ -240,6 +254,7 @@ def perplexity_filter(docs: DataFrame, trusted: DataFrame, quantile: float = 0.9
 
     limits = with_perplexity(learned).groupBy("language").agg(
         (slack * F.percentile_approx("perplexity", quantile, 10_000)).alias("limit"))
+    limits = broadcast_if_small(limits, BROADCAST_LANGUAGES)
     return with_perplexity(judged).join(limits, "language", "left").select(
         "doc_id", "text_hash", "lang", "n_words", "perplexity", "limit",
         F.coalesce(F.col("perplexity") <= F.col("limit"), F.lit(True)).alias("kept"))
