@@ -12,8 +12,8 @@ _LINE_EDGE = r"[ \t\r\f\u000B]*\n[ \t\r\f\u000B]*|^[ \t\r\f\u000B]+|[ \t\r\f\u00
 # followed by "behaviors".
 COMBOS_BLOCK = r"(?s)combos\s*\{.*\};\s*behaviors"
 # One position list and one binding; the shortest text up to ">;".
-KEY_POSITIONS = r"key-positions\s*=\s*<(.*?)>;"
-BINDINGS = r"bindings\s*=\s*<(.*?)>;"
+KEY_POSITIONS = r"(?s)key-positions\s*=\s*<(.*?)>;"
+BINDINGS = r"(?s)bindings\s*=\s*<(.*?)>;"
 
 
 def flatten_lines(text: Column) -> Column:

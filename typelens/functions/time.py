@@ -12,9 +12,10 @@ def epoch_seconds_to_us(seconds: Column) -> Column:
     """Epoch seconds (a double with up to six decimals) to whole microseconds.
 
     Rounds to the nearest microsecond; a plain cast would truncate values such
-    as 1767226885.138353 that a double holds as ...138352.99.
+    as 1767226885.138353 that a double holds as ...138352.99. Null for times too
+    large to count in microseconds.
     """
-    return F.round(seconds * F.lit(1_000_000.0)).cast("long")
+    return F.round(seconds * F.lit(1_000_000.0)).try_cast("long")
 
 
 def hour_start_us(event_us: Column) -> Column:

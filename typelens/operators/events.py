@@ -13,10 +13,11 @@ from typelens.sources.keypress_log import parse_lines
 EVENT_COLUMNS = ("session", "line_no", "event_us", "name", "normalized_name", "type", "corrupt")
 
 
-def keypress_events(log: DataFrame) -> DataFrame:
+def keypress_events(log: DataFrame, *extra: str) -> DataFrame:
     """One enriched event per row of a keypress log table (repeated rows stay).
 
-    Columns: session, line_no, event_us, name, normalized_name, type, corrupt.
+    Columns: session, line_no, event_us, name, normalized_name, type, corrupt,
+    and the ``extra`` columns of the log.
     """
     parsed = parse_lines(log)
     return parsed.select(
@@ -26,7 +27,7 @@ def keypress_events(log: DataFrame) -> DataFrame:
         "name",
         normalize_name(F.col("name")).alias("normalized_name"),
         key_class(normalize_name(F.col("name"))).alias("type"),
-        "corrupt")
+        "corrupt", *extra)
 
 
 def with_source_file(log: DataFrame) -> DataFrame:

@@ -29,15 +29,14 @@ def _layout_labels(layouts: DataFrame) -> DataFrame:
 def extract_combos_detail(keymaps: DataFrame, layouts: DataFrame) -> DataFrame:
     """Extracted combos with status plus layout_id, pos1, pos2 and the layout labels.
 
-    The layout is attached once per document, before the combos are
-    exploded, so the join runs at document granularity.
+    The layout is attached once per document, after its lists are taken out
+    and before the combos are exploded: the join moves no document text.
     """
-    docs = read_keymaps(keymaps).join(_layout_labels(layouts), "layout_id", "left")
     block = F.regexp_extract(F.col("flat"), COMBOS_BLOCK, 0)
-    docs = (docs
-            .withColumn("_has_block", F.col("flat").rlike(COMBOS_BLOCK))
-            .withColumn("_pos_lists", F.regexp_extract_all(block, F.lit(KEY_POSITIONS), 1))
-            .withColumn("_bindings", F.regexp_extract_all(block, F.lit(BINDINGS), 1)))
+    docs = read_keymaps(keymaps).select(
+        "keymap_id", "layout_id", F.col("flat").rlike(COMBOS_BLOCK).alias("_has_block"),
+        F.regexp_extract_all(block, F.lit(KEY_POSITIONS), 1).alias("_pos_lists"),
+        F.regexp_extract_all(block, F.lit(BINDINGS), 1).alias("_bindings")).join(_layout_labels(layouts), "layout_id", "left")
 
     n = F.greatest(F.size("_pos_lists"), F.size("_bindings"))
     with_block = (docs.where(F.col("_has_block"))

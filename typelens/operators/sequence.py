@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from typelens.defaults import FOLLOWUP_US, SEQUENCE_SLICE_US
 
-_CARRY = ("event_us", "line_no", "normalized_name", "type")
+# Lines of a session whose untimed events are handled together.
+UNTIMED_BLOCK = 65_536
 
 
 def with_following_key(events: DataFrame, slice_us: int = SEQUENCE_SLICE_US) -> DataFrame:
@@ -39,8 +40,10 @@ def with_following_key(events: DataFrame, slice_us: int = SEQUENCE_SLICE_US) ->
     always filled; a row without one would get no link across slices.
     """
     cols = events.columns
+    # Untimed events get slices of their own by line, before all timed ones.
+    untimed = F.lit(-(1 << 60)) + F.floor(F.col("line_no") / F.lit(UNTIMED_BLOCK)).cast("long")
     sliced = events.withColumn(
-        "_slice", F.floor(F.col("event_us") / F.lit(slice_us)).cast("long")
+        "_slice", F.coalesce(F.floor(F.col("event_us") / F.lit(slice_us)).cast("long"), untimed)
     ).repartition("session", "_slice")
     in_slice = Window.partitionBy("session", "_slice").orderBy("event_us", "line_no")
     carried = F.struct("event_us", "normalized_name", "type")
@@ -102,7 +105,7 @@ def _linked_slices(events: DataFrame, followup_us: int, slice_us: int,
 
 
 def with_quick_successor(events: DataFrame, extra: tuple = (), followup_us: int = FOLLOWUP_US,
-                         slice_us: int = SEQUENCE_SLICE_US, untimed_block: int = 65_536) -> DataFrame:
+                         slice_us: int = SEQUENCE_SLICE_US, untimed_block: int = UNTIMED_BLOCK) -> DataFrame:
     """Every event, timed or not, with ``quick_next``: whether the next timed
     event of its session follows less than ``followup_us`` later, that is,
     whether the event opens a quick pair.

@@ -1,9 +1,9 @@
 """Standing key counts, updated by merging batches of newly arrived sessions.
 
-The state lives in one folder as versions, ``version=<n>/``. A version holds
+The state lives in one folder as versions, ``version=<n>-<id>/``. A version holds
 the whole count table (rows of kind ``count``) and the ledger of merged
-sessions (rows of kind ``session``), written by one Spark job, so a version
-is either committed whole or not visible. A merge reads the newest version,
+sessions (rows of kind ``session``), written by one Spark job. It counts once
+Spark has marked it as complete; what an interrupted merge leaves is ignored. A merge reads the newest version,
 leaves out sessions the ledger already has, adds the counts of the rest and
 writes the next version. Merging a batch again, or a batch that overlaps an
 earlier one, changes nothing.
@@ -11,6 +11,8 @@ earlier one, changes nothing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,26 +28,16 @@ STATE_SCHEMA = T.StructType([
     T.StructField("session", T.StringType(), True),
 ])
 
-_VERSIONED_SCHEMA = T.StructType(STATE_SCHEMA.fields + [T.StructField("version", T.LongType(), True)])
-
-
-def _versions(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_VERSIONED_SCHEMA).parquet(state_dir)
-    except Exception:
-        return None
-
 
-def _latest(spark: SparkSession, state_dir: str):
-    """(version number or -1, rows of the newest version)."""
-    all_versions = _versions(spark, state_dir)
-    empty = spark.createDataFrame([], STATE_SCHEMA)
-    if all_versions is None:
-        return -1, empty
-    newest = all_versions.agg(F.max("version")).first()[0]
-    if newest is None:
-        return -1, empty
-    return newest, all_versions.where(F.col("version") == newest).drop("version")
+def _latest(spark: SparkSession, state_dir: str) -> tuple[int, DataFrame]:
+    """(version number or -1, rows of the newest complete version)."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state_dir.rstrip('/')}/version=*/_SUCCESS")
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    folders = [file.getPath().getParent() for file in files or ()]
+    if not folders:
+        return -1, spark.createDataFrame([], STATE_SCHEMA)
+    number, path = max((int(f.getName()[len("version="):].split("-")[0]), f.toString()) for f in folders)
+    return number, spark.read.schema(STATE_SCHEMA).parquet(path)
 
 
 def current_key_counts(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -82,5 +74,5 @@ def merge_key_counts(batch_log: DataFrame, state_dir: str) -> int:
         F.lit(None).cast("string").alias("type"), F.lit(None).cast("long").alias("count"), "session")
     nxt = version + 1
     (count_rows.unionByName(ledger_rows).write.mode("errorifexists")
-     .parquet(f"{state_dir.rstrip('/')}/version={nxt}"))
+     .parquet(f"{state_dir.rstrip('/')}/version={nxt}-{uuid.uuid4().hex[:12]}"))
     return nxt

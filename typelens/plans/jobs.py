@@ -25,7 +25,6 @@ from typelens.operators.ranking import global_rank
 from typelens.session import new_work_dir
 from typelens.sources import csv_files
 from typelens.sources import layouts as lsrc
-from typelens.sources.keypress_log import parse_lines
 from typelens.plans import results
 
 PAIR_ORDER = ["count", "name", "following_name"]
@@ -176,20 +175,27 @@ EVENT_TABLE_COLUMNS = ("session", "line_no", "event_us", "name", "normalized_nam
 
 
 def ingest_keypress_log(log: DataFrame, out: str) -> DataFrame:
-    """Write the enriched events of ``log`` to ``out/events`` and its
-    malformed lines to ``out/quarantine`` (session, line_no, line).
+    """Write the enriched events of ``log`` to ``out/corrupt=false`` and its
+    malformed lines to ``out/corrupt=true``, in one pass over the log.
 
-    Every line lands in exactly one of the two. Both are written in
-    overwrite mode, so a rerun replaces them. Returns the events table.
+    Every line lands in exactly one of the two. A rerun replaces both. Returns
+    the events table; ``read_quarantine`` reads the malformed lines.
     """
-    spark = log.sparkSession
-    events = ev.keypress_events(log.select("session_file", "line_no", "line"))
-    (events.where(~F.col("corrupt")).select(*EVENT_TABLE_COLUMNS)
-     .write.mode("overwrite").parquet(os.path.join(out, "events")))
-    (parse_lines(log).where(F.col("corrupt"))
-     .select(F.col("session_file").alias("session"), "line_no", "line")
-     .write.mode("overwrite").parquet(os.path.join(out, "quarantine")))
-    return spark.read.parquet(os.path.join(out, "events"))
+    events = ev.keypress_events(log.select("session_file", "line_no", "line"), "line")
+    (events.select(*EVENT_TABLE_COLUMNS, F.when(F.col("corrupt"), F.col("line")).alias("line"), "corrupt")
+     .write.mode("overwrite").partitionBy("corrupt").parquet(out))
+    return _ingested(log.sparkSession, out).where("NOT corrupt").select(*EVENT_TABLE_COLUMNS)
+
+
+def _ingested(spark: SparkSession, out: str) -> DataFrame:
+    return spark.read.schema(
+        "session string, line_no long, event_us long, name string, normalized_name string, type string, "
+        "line string, corrupt boolean").parquet(out)
+
+
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    """Malformed lines (session, line_no, line) that ``ingest_keypress_log`` set apart."""
+    return _ingested(spark, out).where("corrupt").select("session", "line_no", "line")
 
 
 def keypress_batch_ingest(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ KEYPRESS_LOG = T.StructType([
 LOG_RECORD = T.StructType([
     T.StructField("time", T.DoubleType(), True),
     T.StructField("name", T.StringType(), True),
-    T.StructField("_corrupt_record", T.StringType(), True),
 ])
 
 CAPTURE_SESSIONS = T.StructType([

@@ -16,7 +16,9 @@ from typelens.functions.literals import encode_pair
 from typelens.operators.ranking import global_rank
 
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
-                "multiLine": "true", "encoding": "UTF-8"}
+                "multiLine": "true", "encoding": "UTF-8",
+                # Without these, writing and reading trim the names.
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _writer(df: DataFrame):
@@ -61,9 +63,10 @@ def write_bigram_counts_csv(ranked_counts: DataFrame, path: str,
     return write_ranked_csv(out, ["bigram", "type", "following_type", "count"], path, mode, index)
 
 
-def write_key_counts_csv(ranked_counts: DataFrame, path: str, mode: str = "errorifexists") -> str:
+def write_key_counts_csv(ranked_counts: DataFrame, path: str, mode: str = "errorifexists",
+                         index: bool = False) -> str:
     """Write key counts with header normalized_name,type,count, rarest first."""
-    return write_ranked_csv(ranked_counts, ["normalized_name", "type", "count"], path, mode)
+    return write_ranked_csv(ranked_counts, ["normalized_name", "type", "count"], path, mode, index)
 
 
 def _with_line_rank(df: DataFrame) -> DataFrame:

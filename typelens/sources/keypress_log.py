@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from typelens import schemas
 
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# Strict JSON: no single quotes, no NaN or Infinity.
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_lines(log: DataFrame, line: str = "line") -> DataFrame:
@@ -15,21 +17,20 @@ def parse_lines(log: DataFrame, line: str = "line") -> DataFrame:
 
     Only the ``time`` (a number) and ``name`` (a string) members are read;
     ``\\u00f1`` escapes are decoded and other members are ignored. A line that
-    is not a JSON object (cut off mid-record, zero bytes, empty) is corrupt
-    and gets null time and name.
+    is not exactly one JSON object (cut off mid-record, zero bytes, empty, two
+    records, text after the record) is corrupt and gets null time and name.
     """
-    rec = F.from_json(F.col(line), schemas.LOG_RECORD, _PARSE_OPTIONS)
+    # As an array, a line with more than its record has more items or fails to parse.
+    rec = F.from_json(F.concat(F.lit("["), F.col(line), F.lit("]")), T.ArrayType(schemas.LOG_RECORD), _PARSE_OPTIONS)
     # The parsed record comes out of a generator so that filters on the
     # parsed fields stop above it: otherwise Catalyst substitutes the parse
     # into every pushed-down predicate and each line is parsed several times.
     parsed = log.select("*", F.inline(F.array(F.struct(rec.alias("_rec")))))
-    blank = ~F.col(line).rlike(r"\S")
-    corrupt = F.col("_rec._corrupt_record").isNotNull() | F.col("_rec").isNull() | F.when(
-        F.col("_rec.time").isNull() & F.col("_rec.name").isNull(), blank).otherwise(F.lit(False))
+    corrupt = ~F.coalesce((F.size("_rec") == 1) & F.get("_rec", 0).isNotNull(), F.lit(False))
     return (parsed
             .withColumn("corrupt", corrupt)
-            .withColumn("time", F.when(~F.col("corrupt"), F.col("_rec.time")))
-            .withColumn("name", F.when(~F.col("corrupt"), F.col("_rec.name")))
+            .withColumn("time", F.when(~F.col("corrupt"), F.get("_rec", 0)["time"]))
+            .withColumn("name", F.when(~F.col("corrupt"), F.get("_rec", 0)["name"]))
             .drop("_rec"))
 
 
@@ -61,7 +62,3 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("session_file"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"))
-
-
-def session_col(name: str = "session_file") -> Column:
-    return F.col(name).alias("session")

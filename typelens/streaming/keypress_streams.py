@@ -17,17 +17,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typelens import schemas
 from typelens.defaults import CLEANED_DROP, FOLLOWUP_US
 from typelens.functions.time import hour_start_us
 from typelens.operators.events import keypress_events
+from typelens.operators.sequence import quick_pairs
 from typelens.sources.keypress_log import parse_lines, read_keypress_log
 
 DAY_US = 86_400_000_000
 
+_KEPT_EVENTS = "session string, line_no long, event_us long, normalized_name string, type string, day long"
+_DAY_PAIRS = ("session string, day long, name string, following_name string, type string, following_type string, "
+              "count long, batch long")
+
 
 def read_log_stream(spark: SparkSession, source: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
@@ -166,30 +171,21 @@ def stream_cleaned_bigram_counts(log_stream: DataFrame, out: str, checkpoint: st
     def process(batch: DataFrame, batch_id: int) -> None:
         this_batch = os.path.join(events_dir, f"batch={batch_id}")
         batch.write.mode("overwrite").partitionBy("day").parquet(this_batch)
-        touched = (spark.read.parquet(this_batch).select("session", "day").distinct()
+        # A new event can follow the last one of the day before.
+        touched = (spark.read.schema(_KEPT_EVENTS).parquet(this_batch).select("session", "day").distinct()
                    .select("session", F.explode(F.array(F.col("day"), F.col("day") - 1)).alias("day"))
                    .distinct())
-        # A touched day and the day after it; a successor under a second
-        # away can only lie in the first second of the next day.
+        # A successor under a second away lies in the same day or the next.
         needed = touched.select("session", F.explode(F.array(F.col("day"), F.col("day") + 1))
                                 .alias("day")).distinct()
-        stored = (spark.read.parquet(events_dir).where(F.col("batch") <= batch_id)
-                  .join(needed, ["session", "day"], "left_semi").drop("batch"))
-        cols = ["session", "day", "event_us", "line_no", "normalized_name", "type"]
-        body = (stored.join(touched, ["session", "day"], "left_semi").select(*cols)
-                .withColumn("_sentinel", F.lit(False)))
-        first_next = (stored.groupBy("session", (F.col("day") - 1).alias("day"))
-                      .agg(F.min(F.struct("event_us", "line_no", "normalized_name", "type")).alias("f"))
-                      .join(touched, ["session", "day"], "left_semi")
-                      .select("session", "day", "f.*").withColumn("_sentinel", F.lit(True)))
-        w = Window.partitionBy("session", "day").orderBy("event_us", "line_no", "_sentinel")
-        nxt = F.lead(F.struct("event_us", "normalized_name", "type")).over(w)
-        linked = (body.unionByName(first_next).withColumn("_n", nxt)
-                  .where(~F.col("_sentinel") & F.col("_n").isNotNull()
-                         & ((F.col("_n.event_us") - F.col("event_us")) < F.lit(followup_us))))
-        counted = (linked.groupBy("session", "day", F.col("normalized_name").alias("name"),
-                                  F.col("_n.normalized_name").alias("following_name"), "type",
-                                  F.col("_n.type").alias("following_type"))
+        days = [row.day for row in needed.select("day").distinct().collect()]
+        stored = (spark.read.schema(f"{_KEPT_EVENTS}, batch long").parquet(events_dir)
+                  .where(F.col("day").isin(days) & (F.col("batch") <= batch_id))
+                  .join(needed, ["session", "day"], "left_semi"))
+        linked = (quick_pairs(stored, followup_us)
+                  .withColumn("day", F.floor(F.col("event_us") / F.lit(DAY_US)).cast("long"))
+                  .join(touched, ["session", "day"], "left_semi"))
+        counted = (linked.groupBy("session", "day", "name", "following_name", "type", "following_type")
                    .agg(F.count(F.lit(1)).alias("count")))
         # A day recounted to no pairs still gets a row, so that an older
         # count of the day is superseded.
@@ -212,7 +208,7 @@ def read_cleaned_bigram_counts(spark: SparkSession, out: str) -> DataFrame:
     Per (session, day) the newest batch's counts win; they are then summed
     per pair.
     """
-    day_pairs = spark.read.parquet(os.path.join(out, "day_pairs"))
+    day_pairs = spark.read.schema(_DAY_PAIRS).parquet(os.path.join(out, "day_pairs"))
     newest = day_pairs.groupBy("session", "day").agg(F.max("batch").alias("batch"))
     current = day_pairs.join(newest, ["session", "day", "batch"]).where(F.col("count") > 0)
     return (current.groupBy("name", "following_name", "type", "following_type")

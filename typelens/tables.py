@@ -17,26 +17,9 @@ _SCHEMAS = {
 }
 
 
-# Tables whose rows are parsed or expanded right after the scan; their scan
-# should give every core a task.
-_SPREAD = {"keypress_log"}
-
-
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` (``<folder>/<name>.parquet``) with its declared schema.
-
-    The log is parsed line by line right after the scan, and a file written
-    as a few large row groups scans in a few tasks. When the scan has fewer
-    splits than the cluster has cores, the raw rows are spread round-robin
-    first. A large log has far more splits than cores and is left as read.
-    """
-    path = os.path.join(folder, f"{name}.parquet")
+    """Read table ``name`` (``<folder>/<name>.parquet``) with its declared schema."""
     reader = spark.read
     if name in _SCHEMAS:
         reader = reader.schema(_SCHEMAS[name])
-    df = reader.parquet(path)
-    if name in _SPREAD:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return reader.parquet(os.path.join(folder, f"{name}.parquet"))
