@@ -56,7 +56,7 @@ def test_odd_texts_and_chains(spark):
     rows += [(900, None), (901, None), (902, ""), (903, " \n"), (904, "One two"), (905, "one  TWO"), (906, "two one"),
              (-5, rows[7][1].upper()), (907, "é" * 5000), (907, "é" * 5000), (None, "no id"), (None, rows[40][1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS node", "'x' AS root")
-    got = near_duplicates.near_duplicates(docs, shingle=4).drop("text_hash").collect()
+    got = near_duplicates.near_duplicates(docs, shingle=4).drop("text_hash", "component").collect()
     assert sorted(map(tuple, got), key=str) == brute_force(rows, 4)
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 

@@ -44,6 +44,8 @@ for _case in ("a", "A"):
 
 _SIGN = np.zeros(256, bool)
 _SIGN[[ord(c) for c in LOOKALIKES]] = True
+_DIGIT = np.zeros(256, bool)
+_DIGIT[ord("0"):ord("9") + 1] = True
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[ord(c) for c in SEPARATORS]] = True
 _SPACE = np.zeros(256, bool)
@@ -71,8 +73,8 @@ def count_characters(texts: DataFrame) -> np.ndarray:
 
 
 def _suspects(data: np.ndarray) -> list[tuple[int, int]]:
-    """Ranges of bytes that may be disguised: words with a sign before a letter or a letter three
-    times in a row, and rows of at least three single letters or signs set apart."""
+    """Ranges of bytes that may be disguised: words with a sign before a letter, a digit after one, or a
+    letter three times in a row, and rows of at least three single letters or signs set apart."""
     if len(data) < 5:
         return []
     kind = _CLASS[data]
@@ -80,6 +82,7 @@ def _suspects(data: np.ndarray) -> list[tuple[int, int]]:
     plain = letter & (kind < 27)
     marks = np.zeros(len(data), bool)
     marks[:-1] = _SIGN[data[:-1]] & plain[1:]
+    marks[1:] |= _SIGN[data[1:]] & _DIGIT[data[1:]] & plain[:-1]
     marks[:-2] |= plain[:-2] & (kind[:-2] == kind[1:-1]) & (kind[:-2] == kind[2:])
     at = np.flatnonzero(marks)
     spaces = np.concatenate([[-1], np.flatnonzero(_SPACE[data]), [len(data)]])
