@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typelens.llm.tokens import blocks_of, string_buffers
-from typelens.llm.words import find_words, starts_inside, windows
+from typelens.llm.words import find_words, mix, starts_inside, windows
 
 # UTF-8 bytes of text whose runs of words meet in one shard.
 SHARD_BYTES = 16 << 20
@@ -71,8 +71,11 @@ def _deal(batches, window: int, shards: int):
             yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def _later_copies(shard: pa.Table) -> pa.Table:
-    """Starts of the runs of words that a document with a smaller order_id also has."""
+def _later_copies(shard: pa.Table, shards: int) -> pa.Table:
+    """Starts of the runs of words that a document with a smaller order_id also has.
+
+    All that one shard finds for the documents of one home is a single row.
+    """
     docs, owners, starts, hashes, n = [], [], [], [], 0
     for row in shard.to_pylist():
         own = np.frombuffer(row["docs"], np.int64).reshape(-1, 3)
@@ -97,9 +100,27 @@ def _later_copies(shard: pa.Table) -> pa.Table:
     gaps = np.diff(starts, prepend=0)
     gaps[heads] = starts[heads]
     parts = [pack_gaps(gaps[a:b]) for a, b in zip(heads, np.append(heads[1:], len(starts)))]
-    found = docs[owners[heads]]
-    return pa.table({"order_id": pa.array(found[:, 0]), "text_hash": pa.array(found[:, 1]),
-                     "repeated": pa.array(parts, pa.binary())})
+    found = np.column_stack([docs[owners[heads]], [len(part) for part in parts]]).astype(np.int64)
+    home = mix(found[:, 0].view(np.uint64) + mix(found[:, 1].view(np.uint64))) % np.uint64(shards)
+    order = np.argsort(home, kind="stable")
+    cuts = np.flatnonzero(np.diff(home[order], prepend=shards, append=shards)) if len(order) else [0]
+    groups = [order[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+    return pa.table({"home": pa.array([int(home[g[0]]) for g in groups], pa.int32()),
+                     "docs": pa.array([found[g].tobytes() for g in groups], pa.binary()),
+                     "repeated": pa.array([b"".join(parts[i] for i in g) for g in groups], pa.binary())})
+
+
+def _by_document(home: pa.Table) -> pa.Table:
+    """What all shards found, one row per document; rows equal in both parts of the key are equal texts."""
+    found: dict[tuple[int, int], set[bytes]] = {}
+    for row in home.to_pylist():
+        at = 0
+        for order_id, text_hash, size in np.frombuffer(row["docs"], np.int64).reshape(-1, 3).tolist():
+            found.setdefault((order_id, text_hash), set()).add(row["repeated"][at:at + size])
+            at += size
+    return pa.table({"order_id": pa.array([k[0] for k in found], pa.int64()),
+                     "text_hash": pa.array([k[1] for k in found], pa.int64()),
+                     "repeated": pa.array([list(v) for v in found.values()], pa.list_(pa.binary()))})
 
 
 def _keep(batches, window: int):
@@ -153,9 +174,8 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     shards = max(1, math.ceil(size / SHARD_BYTES))
     texts = texts.withColumn("order_id", F.coalesce("doc_id", F.lit(2**63 - 1))).withColumn("text_hash", F.xxhash64("text"))
     dealt = texts.mapInArrow(lambda b: _deal(b, window, shards), "shard int, docs binary, starts binary, hashes binary")
-    repeated = dealt.groupBy("shard").applyInArrow(_later_copies, "order_id long, text_hash long, repeated binary")
-    # Rows equal in both parts of the key are equal texts with the same repeats, found once for each.
-    repeated = repeated.groupBy(*_KEY).agg(F.collect_set("repeated").alias("repeated"))
+    found = dealt.groupBy("shard").applyInArrow(lambda t: _later_copies(t, shards), "home int, docs binary, repeated binary")
+    repeated = found.groupBy("home").applyInArrow(_by_document, "order_id long, text_hash long, repeated array<binary>")
     return texts.join(repeated, _KEY, "left").select("doc_id", "text", "repeated").mapInArrow(
         lambda b: _keep(b, window), "doc_id long, n_words long, n_removed long, kept_text string")
 
