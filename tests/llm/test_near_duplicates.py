@@ -69,6 +69,13 @@ def test_components(spark, links, roots):
     assert {bytes(r.node): bytes(r.root) for r in got.collect()} == roots
 
 
+def test_ties_do_not_depend_on_order(spark):
+    roots = [bytes([k]) for k in range(6)]
+    for order in (roots, roots[::-1]):
+        placed = spark.createDataFrame([(1, r, r) for r in order], "band long, node binary, root binary").coalesce(1)
+        assert [(r.band, bytes(r.most), r.n) for r in near_duplicates.commonest_roots(placed).collect()] == [(1, roots[-1], 6)]
+
+
 def test_whole_table(spark, data_root):
     folder = os.path.join(data_root, "odd")
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]

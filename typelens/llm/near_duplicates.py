@@ -150,6 +150,15 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links
 
 
+def commonest_roots(placed: DataFrame) -> DataFrame:
+    """(band, most, n) for ``placed`` (band, node, root): the root of most members, and how many roots there are.
+
+    Equal numbers go to the greater root, so that every evaluation names the same one.
+    """
+    sizes = placed.groupBy("band", "root").count()
+    return sizes.groupBy("band").agg(F.max(F.struct("count", "root"))["root"].alias("most"), F.count("*").alias("n"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose sets of ``shingle``-word shingles overlap by at least ``percent`` %.
 
@@ -185,8 +194,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     # Buckets that still span components: compare members outside the commonest one with the others.
     placed = shared.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    sizes = placed.groupBy("band", "root").count()
-    most = sizes.groupBy("band").agg(F.max_by("root", "count").alias("most"), F.count("*").alias("n")).where("n > 1")
+    most = commonest_roots(placed).where("n > 1")
     split = placed.join(most.drop("n"), "band")
     few = split.where("root <> most").select("band", F.col("node").alias("a"), F.col("root").alias("root_a"))
     rest = split.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"), "most")
