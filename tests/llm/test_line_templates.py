@@ -32,3 +32,18 @@ def test_few_documents_and_empty_tables(spark):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
     numbers = spark.createDataFrame([(i, f"{i} {i * 7} {i * 9}") for i in range(20)], "doc_id long, text string")
     assert {r.n_dropped for r in drop_recurring_lines(numbers).collect()} == {0}
+
+
+def test_recurring_lines_go_however_many_copies_share_them(spark):
+    draw = np.random.default_rng(6)
+    footer = "All readers may copy this paper for their own use"
+    texts = [f"{_prose(draw)}\n{footer}" for _ in range(20)]
+    # Near copies of one text, made up for the test: each has one word of its own.
+    words = _prose(draw, 200).split()
+    for i in range(60):
+        own = list(words)
+        own[draw.integers(0, 200)] = f"own{chr(97 + i % 26)}{chr(97 + i // 26)}"
+        texts.append(" ".join(own[:100]) + "\n" + " ".join(own[100:]) + f"\n{footer}")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
+    assert got == {i: text.removesuffix(f"\n{footer}") for i, text in enumerate(texts)}

@@ -5,8 +5,8 @@ leading words, then the rest in equal parts. Words with digits are variable
 fields, and so may one whole part be, whatever it holds. Paths that many
 documents share are templates, and the lines that follow them go.
 
-Copies of a document share all of their lines without being templates, so a path
-counts by the documents outside the largest group of alike ones.
+Copies of a document share all of their lines without being templates, so all near
+copies of one text count as a single document.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from typelens.llm.counts import broadcast_if_small
+from typelens.llm.near_duplicates import copy_groups
 from typelens.llm.tokens import blocks_of, string_buffers
 from typelens.llm.words import RangeHashes, find_words, mix, starts_inside, windows
 from typelens.session import ensure_checkpoint_dir
@@ -72,19 +73,6 @@ def line_paths(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return text[at], number[at], path
 
 
-def _likeness(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One number per text that copies with small changes mostly share: the least hash of its three-word runs."""
-    words = find_words(data, offsets)
-    values = np.append(windows(words.hashes, 3), np.full(3, np.iinfo(np.uint64).max))[:len(words.hashes)]
-    inside = starts_inside(words.of_text, 3)
-    values[:len(inside)][~inside] = np.iinfo(np.uint64).max
-    least = np.zeros(len(offsets) - 1, np.uint64)
-    filled = np.flatnonzero(np.diff(words.of_text))
-    if len(filled):
-        least[filled] = np.minimum.reduceat(values, words.of_text[:-1][filled])
-    return least
-
-
 def _blocks(batches):
     for batch in batches:
         data, offsets = string_buffers(batch.column("text"))
@@ -93,15 +81,15 @@ def _blocks(batches):
 
 
 def _count(batches):
-    """(path, likeness) once for each document that has the path."""
+    """(path, number of documents that have it) for each block."""
     for _, _, data, offsets in _blocks(batches):
         text, _, path = line_paths(data, offsets)
         order = np.lexsort((text, path))
         text, path = text[order], path[order]
         new = np.ones(len(path), bool)
         new[1:] = (path[1:] != path[:-1]) | (text[1:] != text[:-1])
-        yield pa.RecordBatch.from_arrays([pa.array(path[new].view(np.int64)), pa.array(
-            _likeness(data, offsets)[text[new]].view(np.int64))], ["path", "likeness"])
+        paths, n = np.unique(path[new], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), pa.array(n)], ["path", "n"])
 
 
 def _lines(batches):
@@ -113,11 +101,16 @@ def _lines(batches):
              pa.array(path.view(np.int64))], ["doc_id", "text_hash", "line", "path"])
 
 
-def line_templates(texts: DataFrame, min_docs: int) -> DataFrame:
-    """Paths that lines of at least ``min_docs`` documents take, copies of one document counted as one."""
-    alike = texts.mapInArrow(_count, "path long, likeness long").groupBy("path", "likeness").agg(F.count("*").alias("n"))
-    return alike.groupBy("path").agg(F.sum("n").alias("n"), F.max("n").alias("most")).where(
-        F.expr(f"n - most >= {min_docs} - 1 AND 2 * (n - most) >= n")).select("path")
+def common_paths(texts: DataFrame, min_docs: int) -> DataFrame:
+    """Paths that lines of at least ``min_docs`` documents take, copies included."""
+    counted = texts.select("text").mapInArrow(_count, "path long, n long").groupBy("path").agg(F.sum("n").alias("n"))
+    return counted.where(F.col("n") >= min_docs).select("path").checkpoint()
+
+
+def line_templates(lines: DataFrame, texts: DataFrame, min_docs: int) -> DataFrame:
+    """Paths of ``lines`` (text_hash, path) that at least ``min_docs`` texts share, near copies counted as one."""
+    held = lines.select("text_hash", "path").distinct().join(copy_groups(texts), "text_hash").select("path", "origin").distinct()
+    return held.groupBy("path").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("path").checkpoint()
 
 
 def _drop(batches):
@@ -139,6 +132,8 @@ def _drop(batches):
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     """Take out of each document the lines whose template at least ``min_docs`` documents share.
 
+    Near copies of one text count as a single document.
+
     Returns one row per row of ``docs`` (doc_id, text and any other columns),
     with all its columns, ``text`` without those lines, and n_lines and n_dropped
     (lines before, and how many are gone), which replace columns of these names.
@@ -149,8 +144,10 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.xxhash64("text").alias("text_hash"))
-    templates = broadcast_if_small(line_templates(texts.select("text"), min_docs).checkpoint(), BROADCAST_ROWS)
-    found = (texts.mapInArrow(_lines, "doc_id long, text_hash long, line int, path long").join(templates, "path", "left_semi")
+    lines = texts.mapInArrow(_lines, "doc_id long, text_hash long, line int, path long").join(
+        broadcast_if_small(common_paths(texts, min_docs), BROADCAST_ROWS), "path", "left_semi").checkpoint()
+    templates = broadcast_if_small(line_templates(lines, texts, min_docs), BROADCAST_ROWS)
+    found = (lines.join(templates, "path", "left_semi")
              .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
              .agg(F.collect_set("line").alias("lines")))
     others = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]

@@ -25,6 +25,9 @@ BANDS, ROWS = 25, 4
 # Share of equal minima below which a pair's whole sets are not compared, five deviations below 0.8.
 LIKELY = 0.6
 
+# Share of equal minima from which texts are taken for copies where their whole sets are not compared.
+COPIES = 0.7
+
 _draw = np.random.default_rng(20_240_607)
 _FACTORS = _draw.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _TERMS = _draw.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
@@ -84,11 +87,11 @@ def _sign(batches, size: int):
                  pa.array(minima, pa.binary()), pa.array(bands, pa.list_(pa.int64()))], schema=schema)
 
 
-def _likely(batches):
+def _likely(batches, least: float):
     for batch in batches:
         a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(len(batch), -1)
                 for c in ("minima_a", "minima_b"))
-        yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= LIKELY))
+        yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= least))
 
 
 def _sets(batches, size: int):
@@ -110,11 +113,16 @@ def _linked(batches, percent: int):
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def likely_links(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
+    """Those of ``pairs`` (a, b) that agree in the share ``least`` of their minima."""
+    minima = nodes.select("node", "minima")
+    return (pairs.join(minima.toDF("a", "minima_a"), "a").join(minima.toDF("b", "minima_b"), "b")
+            .mapInArrow(lambda b: _likely(b, least), "a binary, b binary").checkpoint())
+
+
 def confirmed_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole shingle sets are similar enough."""
-    minima = nodes.select("node", "minima")
-    likely = (pairs.join(minima.toDF("a", "minima_a"), "a").join(minima.toDF("b", "minima_b"), "b")
-              .mapInArrow(_likely, "a binary, b binary").checkpoint())
+    likely = likely_links(pairs, nodes, LIKELY)
     needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     chosen = nodes.join(needed, "node", "left_semi").select("first.doc_id", "first.text_hash")
     sets = (texts.join(chosen, (texts["doc_id"].eqNullSafe(chosen["doc_id"]))
@@ -150,6 +158,35 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links
 
 
+def signed_buckets(texts: DataFrame, shingle: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Signatures of ``texts`` (doc_id, text, text_hash), their nodes, and (band, node, head) of all shared buckets."""
+    signed = texts.mapInArrow(lambda b: _sign(b, shingle), f"{_NODE_SQL}, minima binary, bands array<long>").checkpoint()
+    nodes = signed.where("node IS NOT NULL").groupBy("node").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("minima").alias("minima"),
+        F.first("bands").alias("bands")).checkpoint()
+
+    members = nodes.select("node", F.explode("bands").alias("band"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    met = members.join(sizes, "band").checkpoint()
+    # The text that copies were made from meets more of them than they meet each other.
+    central = met.groupBy("node").agg(F.sum("n").alias("meets"))
+    heads = met.join(central, "node").groupBy("band").agg(F.max(F.struct("meets", "node"))["node"].alias("head"))
+    shared = met.drop("n").join(heads, "band").checkpoint()
+    return signed, nodes, shared
+
+
+def _with_head(shared: DataFrame) -> DataFrame:
+    return shared.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
+
+
+def copy_groups(texts: DataFrame, shingle: int = 5) -> DataFrame:
+    """(text_hash, origin) for each different text with words; near copies, judged by their minima, share an origin."""
+    signed, nodes, shared = signed_buckets(texts, shingle)
+    roots = connected_components(likely_links(_with_head(shared), nodes, COPIES))
+    return signed.where("node IS NOT NULL").select("text_hash", "node").distinct().join(roots, "node", "left").select(
+        "text_hash", F.xxhash64(F.coalesce("root", "node")).alias("origin"))
+
+
 def commonest_roots(placed: DataFrame) -> DataFrame:
     """(band, most, n) for ``placed`` (band, node, root): the root of most members, and how many roots there are.
 
@@ -177,19 +214,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.xxhash64("text").alias("text_hash"))
-    signed = texts.mapInArrow(lambda b: _sign(b, shingle), f"{_NODE_SQL}, minima binary, bands array<long>").checkpoint()
-    nodes = signed.where("node IS NOT NULL").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("minima").alias("minima"),
-        F.first("bands").alias("bands")).checkpoint()
-
-    members = nodes.select("node", F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    met = members.join(sizes, "band").checkpoint()
-    # The text that copies were made from meets more of them than they meet each other.
-    central = met.groupBy("node").agg(F.sum("n").alias("meets"))
-    heads = met.join(central, "node").groupBy("band").agg(F.max(F.struct("meets", "node"))["node"].alias("head"))
-    shared = met.drop("n").join(heads, "band").checkpoint()
-    pairs = shared.where("node <> head").select(F.col("node").alias("a"), F.col("head").alias("b")).distinct()
+    signed, nodes, shared = signed_buckets(texts, shingle)
+    pairs = _with_head(shared)
     roots = connected_components(confirmed_links(pairs, nodes, texts, shingle, percent))
 
     # Buckets that still span components: compare members outside the commonest one with the others.
