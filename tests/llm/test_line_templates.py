@@ -47,3 +47,17 @@ def test_recurring_lines_go_however_many_copies_share_them(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()}
     assert got == {i: text.removesuffix(f"\n{footer}") for i, text in enumerate(texts)}
+
+
+def test_fields_are_found_in_lines_of_any_length(spark):
+    draw = np.random.default_rng(7)
+    names, sections = [f"name{chr(97 + k)}" for k in range(24)], ["news", "sports", "letters", "travel"]
+    # Rows of a table have their bars in common, which does not make them templates.
+    bodies = [f"{_prose(draw)}\nfruit | {' | '.join(_prose(draw, 4).split())}" for _ in names]
+    # Bylines made up for the test; the last two begin alike and have the same number of words.
+    lines = [f"Posted by {name} in {sections[k % 4]}\n"
+             f"Dear reader {name} we thank you for your visit to the pages on {sections[k % 4]} and hope to see you\n"
+             + (f"Sent from {name} with kind regards" if k % 2 else f"Sent from the desk of {name}") for k, name in enumerate(names)]
+    docs = spark.createDataFrame([(k, f"{body}\n{line}") for k, (body, line) in enumerate(zip(bodies, lines))],
+                                 "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()} == dict(enumerate(bodies))

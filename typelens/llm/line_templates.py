@@ -5,12 +5,19 @@ leading words, then the rest in equal parts. Words with digits are variable
 fields, and so may one whole part be, whatever it holds. Paths that many
 documents share are templates, and the lines that follow them go.
 
+Fields without digits may stand anywhere in lines of any length. They are found
+among the lines of one node, which have their number of words and their leading
+words in common: words that many of these lines have at the same place are fixed,
+and all others variable.
+
 Copies of a document share all of their lines without being templates, so all near
 copies of one text count as a single document.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +27,7 @@ from pyspark.sql import types as T
 from typelens.llm.counts import broadcast_if_small
 from typelens.llm.near_duplicates import copy_groups
 from typelens.llm.tokens import blocks_of, string_buffers
-from typelens.llm.words import RangeHashes, find_words, mix, starts_inside, windows
+from typelens.llm.words import LETTERS_DIGITS, RangeHashes, find_words, mix, starts_inside, windows
 from typelens.session import ensure_checkpoint_dir
 
 # Words at the start of a line that no variable part covers, and equal parts of the rest.
@@ -29,17 +36,17 @@ LEADING, PARTS = 2, 4
 # Templates up to this number are sent to all tasks; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
+# The same for nodes with their fixed words.
+BROADCAST_NODES = 50_000
+
 _VARIABLE = np.uint64(0x5851F42D4C957F2D)
+_NODE = np.uint64(0x9FB21C651E98DF25)
 _DIGIT = np.zeros(256, bool)
 _DIGIT[ord("0"):ord("9") + 1] = True
 
 
-def line_paths(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, line number, path) of every path that a line of the texts data[offsets[t]:offsets[t + 1]] takes.
-
-    At least half of the words on a path are fixed. A line of mostly variable
-    words has only itself as a path; one without words has none.
-    """
+def _lines_of(data: np.ndarray, offsets: np.ndarray):
+    """(text, line number, words, first word, end of words) of every line with words."""
     breaks = np.flatnonzero(data == 10) + 1
     starts = np.unique(np.concatenate([offsets[:-1], breaks]))
     starts = starts[starts < len(data)]
@@ -49,6 +56,16 @@ def line_paths(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     filled = np.flatnonzero(np.diff(words.of_text))
     text, number = text[filled], number[filled]
     first, last = words.of_text[:-1][filled], words.of_text[1:][filled]
+    return text, number, words, first, last
+
+
+def line_paths(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, line number, path) of every path that a line of the texts data[offsets[t]:offsets[t + 1]] takes.
+
+    At least half of the words on a path are fixed. A line of mostly variable
+    words has only itself as a path; one without words has none.
+    """
+    text, number, words, first, last = _lines_of(data, offsets)
     size = last - first
 
     digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
@@ -58,7 +75,7 @@ def line_paths(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     whole = ranges.between(first, last, first)
     fixed = size - (n_variable[last] - n_variable[first])
     plain = RangeHashes(words.hashes).between(first, last, first)
-    paths = [(np.arange(len(filled)), np.where(2 * fixed >= size, whole, plain))]
+    paths = [(np.arange(len(size)), np.where(2 * fixed >= size, whole, plain))]
     long = np.flatnonzero(size >= LEADING + 2 * PARTS)
     for part in range(PARTS):
         rest = size[long] - LEADING
@@ -73,6 +90,25 @@ def line_paths(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return text[at], number[at], path
 
 
+def line_nodes(data: np.ndarray, offsets: np.ndarray):
+    """(text, line number, node, words, first, last) of lines longer than their leading words.
+
+    Line i has words[first[i]:last[i]]. Words with digits or without letters, such as
+    the bars of a table, are all the same word, and lines of which half or more are
+    such words are left out.
+    """
+    text, number, words, first, last = _lines_of(data, offsets)
+    digits, letters = (np.concatenate([[0], np.cumsum(kind[data])]) for kind in (_DIGIT, LETTERS_DIGITS & ~_DIGIT))
+    variable = (digits[words.ends] > digits[words.starts]) | (letters[words.ends] == letters[words.starts])
+    n_variable = np.concatenate([[0], np.cumsum(variable)])
+    hashes = np.where(variable, _VARIABLE, words.hashes)
+    size = last - first
+    long = (size > LEADING) & (2 * (n_variable[last] - n_variable[first]) < size)
+    text, number, first, last = text[long], number[long], first[long], last[long]
+    lead = RangeHashes(hashes).between(first, first + LEADING, first)
+    return text, number, mix(lead + (last - first).astype(np.uint64) * _NODE), hashes, first, last
+
+
 def _blocks(batches):
     for batch in batches:
         data, offsets = string_buffers(batch.column("text"))
@@ -81,9 +117,10 @@ def _blocks(batches):
 
 
 def _count(batches):
-    """(path, number of documents that have it) for each block."""
+    """(path or node, number of documents that have it) for each block."""
     for _, _, data, offsets in _blocks(batches):
-        text, _, path = line_paths(data, offsets)
+        (text, _, path), (of_node, _, node, *_) = line_paths(data, offsets), line_nodes(data, offsets)
+        text, path = np.concatenate([text, of_node]), np.concatenate([path, node])
         order = np.lexsort((text, path))
         text, path = text[order], path[order]
         new = np.ones(len(path), bool)
@@ -101,8 +138,65 @@ def _lines(batches):
              pa.array(path.view(np.int64))], ["doc_id", "text_hash", "line", "path"])
 
 
+def _node_lines(batches):
+    for batch, first_text, data, offsets in _blocks(batches):
+        text, number, node, hashes, first, last = line_nodes(data, offsets)
+        size = last - first
+        ends = np.concatenate([[0], np.cumsum(size)])
+        at = np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)
+        take = pa.array(first_text + text)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(take), batch.column("text_hash").take(take), pa.array(number, pa.int32()),
+             pa.array(node.view(np.int64)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[at].view(np.int64)))],
+            ["doc_id", "text_hash", "line", "path", "words"])
+
+
+def _word_counts(forms: DataFrame) -> DataFrame:
+    """How many of ``forms`` (path, words) of each path have a word at a place."""
+    return forms.select("path", F.posexplode("words").alias("at", "word")).groupBy("path", "at", "word").agg(
+        F.count("*").alias("n"))
+
+
+def lines_with_fields(lines: DataFrame, min_docs: int) -> DataFrame:
+    """(doc_id, text_hash, line, path) of those ``lines`` (with their node as path, and words) that follow a template.
+
+    The commonest word after the leading ones splits a node. Among the lines that
+    have it, words of more than half of them are fixed. A template fixes half of
+    its words or more, and must not rest on one chance word: if most lines of the
+    node lack the splitting word, another fixed word must go with it. Nor is it
+    enough to begin alike by one word more, as much prose does. The lines
+    without it are a node of their own, until no word is in a quarter of them.
+    """
+    found = []
+    number = int(_VARIABLE.astype(np.int64))
+    while not lines.isEmpty():
+        # Repeated lines weigh once.
+        forms = lines.select("path", "words").distinct().checkpoint()
+        sizes = forms.groupBy("path").agg(F.count("*").alias("forms"))
+        splits = (_word_counts(forms).where(f"at >= {LEADING} AND word <> {number}").groupBy("path")
+                  .agg(F.max(F.struct("n", "at", "word")).alias("split")).join(sizes, "path")
+                  .where("split.n > 1 AND 4 * split.n >= forms")).checkpoint()
+        splits = broadcast_if_small(splits, BROADCAST_NODES)
+        has = F.expr("words[split.at] = split.word")
+        fixed = (_word_counts(forms.join(splits, "path").where(has).select("path", "words")).join(splits, "path")
+                 .where("2 * n > split.n").groupBy("path", "forms", "split")
+                 .agg(F.collect_list(F.struct("at", "word")).alias("fixed"))
+                 .withColumn("n_fixed", F.expr(f"size(filter(fixed, f -> f.word <> {number}))"))
+                 .where(f"exists(fixed, f -> f.at > {LEADING} AND f.word <> {number})")
+                 .where(f"2 * split.n > forms OR size(filter(fixed, f -> f.at >= {LEADING} AND f.word <> {number})) > 1")
+                 .select("path", "fixed", "n_fixed")).checkpoint()
+        follows = F.expr("2 * n_fixed >= size(words) AND forall(fixed, f -> words[f.at] = f.word)")
+        found.append(lines.join(broadcast_if_small(fixed, BROADCAST_NODES), "path").where(follows).select(
+            "doc_id", "text_hash", "line", F.xxhash64("path", F.lit(1)).alias("path")))
+        rest = lines.join(splits, "path").where(~has).select(lines.columns)
+        often = rest.groupBy("path").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("path")
+        lines = rest.join(broadcast_if_small(often, BROADCAST_ROWS), "path", "left_semi").withColumn(
+            "path", F.xxhash64("path")).checkpoint()
+    return reduce(DataFrame.unionByName, found, lines.select("doc_id", "text_hash", "line", "path"))
+
+
 def common_paths(texts: DataFrame, min_docs: int) -> DataFrame:
-    """Paths that lines of at least ``min_docs`` documents take, copies included."""
+    """Paths and nodes that lines of at least ``min_docs`` documents take, copies included."""
     counted = texts.select("text").mapInArrow(_count, "path long, n long").groupBy("path").agg(F.sum("n").alias("n"))
     return counted.where(F.col("n") >= min_docs).select("path").checkpoint()
 
@@ -144,8 +238,11 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.xxhash64("text").alias("text_hash"))
-    lines = texts.mapInArrow(_lines, "doc_id long, text_hash long, line int, path long").join(
-        broadcast_if_small(common_paths(texts, min_docs), BROADCAST_ROWS), "path", "left_semi").checkpoint()
+    common = broadcast_if_small(common_paths(texts, min_docs), BROADCAST_ROWS)
+    schema = "doc_id long, text_hash long, line int, path long"
+    lines = texts.mapInArrow(_lines, schema).join(common, "path", "left_semi").checkpoint()
+    alike = texts.mapInArrow(_node_lines, f"{schema}, words array<long>").join(common, "path", "left_semi").checkpoint()
+    lines = lines.unionByName(lines_with_fields(alike, min_docs))
     templates = broadcast_if_small(line_templates(lines, texts, min_docs), BROADCAST_ROWS)
     found = (lines.join(templates, "path", "left_semi")
              .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
