@@ -10,9 +10,9 @@ from typelens.session import ensure_checkpoint_dir
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
-def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank", rank_type: str = "int") -> DataFrame:
     """Add ``rank`` = 1, 2, ... over the whole DataFrame in ascending ``order_cols``
-    (nulls first, strings by code point).
+    (nulls first, strings by code point). Tables of more than two billion rows need ``rank_type`` "long".
 
     The rows are range-partitioned on the order and sorted inside each
     partition; a row's rank is its position in its partition plus the number
@@ -36,7 +36,7 @@ def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank") ->
          ).alias("_before"))
     ranked = with_part.join(F.broadcast(offsets), "_part")
     return (ranked
-            .withColumn(rank_col, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_idx") + 1).cast("int"))
+            .withColumn(rank_col, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_idx") + 1).cast(rank_type))
             .drop("_rid", "_part", "_idx", "_before"))
 
 
