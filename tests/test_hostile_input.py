@@ -25,6 +25,9 @@ def test_only_a_line_of_one_json_object_is_valid(spark):
     lines = {
         GOOD: (1.5, "a", False),
         f"{GOOD} junk": (None, None, True),
+        f"{GOOD}] junk": (None, None, True),
+        f"{GOOD}]": (None, None, True),
+        f'{GOOD},{{"_end":1}}] junk': (None, None, True),
         GOOD + GOOD: (None, None, True),
         f"{GOOD},{GOOD}": (None, None, True),
         "{'time': 1.5, 'name': 'a'}": (None, None, True),
@@ -41,7 +44,7 @@ def test_only_a_line_of_one_json_object_is_valid(spark):
     got = {r.line_no: (r.time, r.name, r.corrupt_record is not None) for r in read_keypress_log(log).collect()}
     assert [got[i] for i in range(len(lines))] == list(lines.values())
     times = {r.line_no: r.event_us for r in ev.with_event_time(log).collect()}
-    assert times[0] == 1_500_000 and times[6] is None
+    assert times[0] == 1_500_000 and times[9] is None
 
 
 def test_long_pair_text_decodes(spark):

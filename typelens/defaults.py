@@ -8,8 +8,7 @@ import string
 # match wins and anything else (null included) is OTHERS.
 LETTERS = tuple(string.ascii_letters)
 DIGITS = tuple(string.digits)
-# The 32 ASCII punctuation characters.
-PUNCTUATION = tuple('!"#$%&\'()*+,-./:;<=>?@[\\]^_`{|}~')
+PUNCTUATION = tuple(string.punctuation)
 MODIFIERS = ("SHIFT", "CTRL", "ALT", "TAB", "LEFT WINDOWS", "RIGHT WINDOWS")
 WHITESPACE = ("SPACE", "BACKSPACE", "DELETE", "ENTER")
 

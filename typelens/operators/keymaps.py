@@ -11,10 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from typelens.functions.keymap_text import BINDINGS, COMBOS_BLOCK, KEY_POSITIONS
+from typelens.functions.keys import normalize_name
+from typelens.operators.frequency import cleaned_pairs
 from typelens.operators.ranking import rank_within
 from typelens.sources.keymaps import read_keymaps
 from typelens.sources.layouts import OK, grid_chars, validate_layouts
 
+# Two keys pressed within less than this count as a combo.
+COMBO_US = 50_000
+
 EXTRACT_COLUMNS = ("keymap_id", "ordinal", "positions", "binding", "status")
 
 
@@ -170,3 +175,27 @@ def adjacent_bound_combos(graph: DataFrame, adjacency: DataFrame) -> DataFrame:
                          F.least("key1", "key2").alias("_a"), F.greatest("key1", "key2").alias("_b"))
     return (edges.join(adj, ["layout_id", "_a", "_b"])
             .select("keymap_id", "layout_id", "key1", "key2", "binding"))
+
+
+def combo_misfires(graph: DataFrame, events: DataFrame, sessions: DataFrame, combo_us: int = COMBO_US) -> DataFrame:
+    """How often users of a keymap typed the two keys of a bound combo in a row, and
+    how often so fast that the keyboard would take it for the combo.
+
+    One row per edge of ``graph``: keymap_id, key1, key2, binding, n_pairs, n_misfires (gaps below
+    ``combo_us``). Order of the two keys does not matter. Only sessions that name the keymap count.
+
+    Most sessions name no keymap, so theirs are left out before the pairs are
+    formed; pairs are counted per session before they meet the keymaps.
+    """
+    users = sessions.where(F.col("keymap_id").isNotNull()).select(F.col("session_file").alias("session"), "keymap_id")
+    pairs = cleaned_pairs(events.join(users.select("session"), "session", "left_semi"))
+    keys = [F.least("name", "following_name").alias("_a"), F.greatest("name", "following_name").alias("_b")]
+    per_session = pairs.groupBy("session", *keys).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("gap_us") < F.lit(combo_us)).alias("fast"))
+    typed = per_session.join(users, "session").groupBy("keymap_id", "_a", "_b").agg(
+        F.sum("n").alias("n"), F.sum("fast").alias("fast"))
+    key1, key2 = normalize_name(F.col("key1")), normalize_name(F.col("key2"))
+    edges = graph.select("keymap_id", "key1", "key2", "binding", F.least(key1, key2).alias("_a"), F.greatest(key1, key2).alias("_b"))
+    return edges.join(typed, ["keymap_id", "_a", "_b"], "left").select(
+        "keymap_id", "key1", "key2", "binding", F.coalesce("n", F.lit(0)).cast("long").alias("n_pairs"),
+        F.coalesce("fast", F.lit(0)).cast("long").alias("n_misfires"))

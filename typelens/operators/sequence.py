@@ -146,6 +146,60 @@ def quick_pairs(events: DataFrame, followup_us: int = FOLLOWUP_US,
                     F.col("_nxt.type").alias("following_type")))
 
 
+def quick_runs(events: DataFrame, keys: int, followup_us: int = FOLLOWUP_US,
+               slice_us: int = SEQUENCE_SLICE_US) -> DataFrame:
+    """Every run of ``keys`` events in direct succession in a session, each less
+    than ``followup_us`` after the one before. Runs overlap; a line collected
+    twice counts once.
+
+    Columns: session, names (the normalized names in typed order), and first
+    and second, which place the run's first two events in their session.
+
+    A run spans less than (keys - 1) x ``followup_us``, so the events of that
+    first part of a slice are copied into the slice before, where runs that
+    cross the border end. One shuffle on (session, slice) finds them all.
+    """
+    reach_us = (keys - 1) * followup_us
+    if reach_us > slice_us:
+        raise ValueError("the slice must be at least as wide as a run can last")
+    timed = (events.where(F.col("event_us").isNotNull())
+             .select("session", F.struct("event_us", "line_no").alias("at"), "normalized_name",
+                     F.floor(F.col("event_us") / F.lit(slice_us)).cast("long").alias("_slice")))
+    early = (F.col("at.event_us") - F.col("_slice") * F.lit(slice_us)) < F.lit(reach_us)
+    copies = F.when(early, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    placed = (timed.select("*", F.explode(copies).alias("_sentinel"))
+              .withColumn("_slice", F.col("_slice") - F.col("_sentinel").cast("long")))
+    in_slice = Window.partitionBy("session", "_slice").orderBy("at")
+    once = (placed.withColumn("_again", F.lag("at").over(in_slice).eqNullSafe(F.col("at")))
+            .where(~F.col("_again")))
+    names, times = [F.col("normalized_name")], [F.col("at.event_us")]
+    for k in range(1, keys):
+        once = once.withColumn(f"_next{k}", F.lead(F.struct("at", "normalized_name"), k).over(in_slice))
+        names.append(F.col(f"_next{k}.normalized_name"))
+        times.append(F.col(f"_next{k}.at.event_us"))
+    quick = ~F.col("_sentinel")
+    for before, after in zip(times, times[1:]):
+        quick &= (after - before) < F.lit(followup_us)
+    return once.where(quick).select("session", F.array(*names).alias("names"), F.col("at").alias("first"),
+                                    F.col("_next1.at").alias("second"))
+
+
+def followed_counts(events: DataFrame, followup_us: int = FOLLOWUP_US,
+                    slice_us: int = SEQUENCE_SLICE_US) -> DataFrame:
+    """name, following_name, count: how often each key was pressed and which key
+    followed quickly, null for none.
+
+    Summed over following_name these are the key counts, untimed events
+    included; without the nulls they are the quick pair counts. So both
+    come from one pass over the log.
+    """
+    placed, _ = _linked_slices(events, followup_us, slice_us, untimed_block=UNTIMED_BLOCK)
+    following = F.when(F.col("_nxt.event_us") - F.col("event_us") < F.lit(followup_us), F.col("_nxt.normalized_name"))
+    return (placed.where(~F.col("_sentinel"))
+            .groupBy(F.col("normalized_name").alias("name"), following.alias("following_name"))
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
 def typing_bursts(events: DataFrame, followup_us: int = FOLLOWUP_US,
                   slice_us: int = SEQUENCE_SLICE_US) -> DataFrame:
     """Maximal runs of a session's timed events linked by quick gaps.

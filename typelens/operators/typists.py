@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from typelens.functions.time import DAY_US, HOUR_US, MINUTE_US
 from typelens.operators.ranking import rank_within
 
 
@@ -28,6 +29,33 @@ def typist_key_counts(events: DataFrame, sessions: DataFrame) -> DataFrame:
             .agg(F.sum("n").cast("long").alias("count")))
 
 
+def typist_local_hours(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """typist_id, local_hour, n_events, n_days: events per hour of the typist's own
+    day, and on how many local days that hour had any.
+
+    The name of a capture file ends in the machine's UTC offset (``-05.00.json``
+    is five hours behind), which holds for the whole session; sessions
+    without it are left out. All arithmetic is on epoch microseconds, so the time
+    zone of the Spark session plays no part.
+    """
+    ending = r"([+-])([0-9]{2})\.([0-9]{2})\.json\z"
+    minutes = F.regexp_extract("session", ending, 2).cast("long") * 60 + F.regexp_extract("session", ending, 3).cast("long")
+    offset_us = F.when(F.regexp_extract("session", ending, 1) == "-", -minutes).otherwise(minutes) * F.lit(MINUTE_US)
+    zones = session_typists(sessions).where(F.col("session").rlike(ending)).withColumn("offset_us", offset_us)
+    # Offsets are whole minutes, so minutes since the epoch are enough to count before the join.
+    per_minute = (events.where(F.col("event_us").isNotNull())
+                  .select("session", (F.col("event_us") - F.pmod("event_us", F.lit(MINUTE_US))).alias("minute_us"))
+                  .groupBy("session", "minute_us").agg(F.count(F.lit(1)).alias("n")))
+    since_midnight = F.pmod("minute_us", F.lit(DAY_US)) + F.col("offset_us")
+    day = F.expr(f"(minute_us - pmod(minute_us, {DAY_US})) div {DAY_US}") + F.floor(since_midnight / F.lit(DAY_US))
+    per_day = (per_minute.join(zones, "session")
+               .groupBy("typist_id", F.expr(f"int(pmod(pmod(minute_us, {DAY_US}) + offset_us, {DAY_US}) div {HOUR_US})").alias("local_hour"),
+                        day.alias("_day"))
+               .agg(F.sum("n").alias("n")))
+    return per_day.groupBy("typist_id", "local_hour").agg(
+        F.sum("n").cast("long").alias("n_events"), F.count(F.lit(1)).alias("n_days"))
+
+
 def typing_speed_per_typist(pairs: DataFrame, sessions: DataFrame) -> DataFrame:
     """typist_id, n_pairs, mean_gap_ms from the gaps of the typist's quick pairs."""
     per_session = pairs.groupBy("session").agg(

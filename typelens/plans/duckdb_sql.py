@@ -719,3 +719,128 @@ SELECT typist_id, n_bursts, CAST(burst_presses AS BIGINT) AS burst_presses, lone
        CASE WHEN span_us > 0 THEN (burst_presses - n_bursts) / (span_us / 1000000.0) END
          AS presses_per_second
 FROM agg"""
+
+# ---- several keys in a row -----------------------------------------------------------------
+
+KEY_CONFUSIONS = "WITH " + _EVENTS_CTE + """,
+once AS (
+  SELECT DISTINCT session, line_no, event_us, normalized_name AS name FROM events
+  WHERE event_us IS NOT NULL AND normalized_name IS NOT NULL AND normalized_name <> 'SHIFT'
+),
+triples AS (
+  SELECT name AS typed, lead(name) OVER w AS erased, lead(name, 2) OVER w AS intended,
+         lead(event_us) OVER w - event_us AS gap1, lead(event_us, 2) OVER w - lead(event_us) OVER w AS gap2
+  FROM once WINDOW w AS (PARTITION BY session ORDER BY event_us, line_no)
+)
+SELECT typed, intended, count(*) AS count FROM triples
+WHERE erased = 'BACKSPACE' AND typed <> 'BACKSPACE' AND intended <> 'BACKSPACE' AND typed <> intended
+  AND gap1 < 1000000 AND gap2 < 1000000
+GROUP BY typed, intended"""
+
+# ---- the typist's own day -----------------------------------------------------------------
+
+TYPIST_LOCAL_HOURS = "WITH " + _EVENTS_CTE + r""",
+zones AS (
+  SELECT session_file AS session, typist_id,
+         regexp_extract(session_file, '([+-])(\d\d)\.(\d\d)\.json$', ['sign', 'h', 'm']) AS z
+  FROM capture_sessions
+  WHERE typist_id IS NOT NULL AND regexp_matches(session_file, '[+-]\d\d\.\d\d\.json$')
+),
+local AS (
+  SELECT typist_id, epoch_us(make_timestamp(e.event_us)) // 1000000
+         + CASE z.sign WHEN '-' THEN -60 ELSE 60 END * (60 * z.h::INT + z.m::INT) AS second
+  FROM events e JOIN zones USING (session) WHERE e.event_us IS NOT NULL
+)
+SELECT typist_id, CAST(second % 86400 // 3600 AS INT) AS local_hour, count(*) AS n_events,
+       count(DISTINCT second // 86400) AS n_days
+FROM local GROUP BY 1, 2"""
+
+# ---- layouts compared by the typing of the whole log ------------------------------------------
+
+_TYPED_CTE = _CLEANED_CTE + "," + _LAYOUTS_CTE + """,
+costs AS (
+  SELECT n.layout_id, n.pos, n.key, n.home_key, f.hand, f.move_effort * n.distance + f.press_effort AS cost
+  FROM nearest n JOIN fingers f ON f.layout_id = n.layout_id AND f.home_key = n.home_key
+),
+typed AS (
+  SELECT * FROM (SELECT *, upper(replace(key, 'ß', 'SS')) AS name FROM costs)
+  QUALIFY row_number() OVER (PARTITION BY layout_id, name ORDER BY pos) = 1
+),
+kc AS (
+  SELECT normalized_name AS name, any_value(type) AS type, count(*) AS count FROM events GROUP BY 1
+),
+tpairs AS (
+  SELECT a.layout_id, a.pos AS pos_a, b.pos AS pos_b, a.name <> b.name AS differ,
+         a.home_key = b.home_key AS same_finger, a.hand <> b.hand AS hand_switch, c.count
+  FROM ccounts c JOIN typed a ON a.name = c.name JOIN typed b ON b.name = c.following_name AND b.layout_id = a.layout_id
+)"""
+
+LAYOUT_SCORECARD_JOB = "WITH " + _TYPED_CTE + """,
+presses AS (
+  SELECT layout_id, sum(count) AS n, sum(count * cost) / sum(count) AS mean_effort
+  FROM kc JOIN typed USING (name) GROUP BY layout_id
+),
+moves AS (
+  SELECT layout_id, sum(count) AS n, sum(count) FILTER (WHERE differ AND same_finger) AS same,
+         sum(count) FILTER (WHERE hand_switch) AS switches
+  FROM tpairs GROUP BY layout_id
+)
+SELECT v.layout_id, CAST(coalesce(p.n, 0) AS BIGINT) AS n_typed, p.mean_effort,
+       CAST(coalesce(m.n, 0) AS BIGINT) AS n_pairs, CAST(coalesce(m.same, 0) AS BIGINT) AS n_same_finger,
+       CAST(coalesce(m.switches, 0) AS BIGINT) AS n_hand_switch
+FROM valid v LEFT JOIN presses p USING (layout_id) LEFT JOIN moves m USING (layout_id)"""
+
+COMBO_ASSIGNMENT_JOB = "WITH " + _TYPED_CTE + """,
+lacking AS (
+  SELECT v.layout_id, k.name, k.count,
+         row_number() OVER (PARTITION BY v.layout_id ORDER BY k.count DESC, k.name) AS rank
+  FROM valid v, kc k
+  WHERE k.type <> 'LETTER' AND k.name IS NOT NULL AND k.name NOT IN ('SPACE', 'SHIFT')
+    AND NOT EXISTS (SELECT 1 FROM typed t WHERE t.layout_id = v.layout_id AND t.name = k.name)
+)
+SELECT layout_id, rank, l.name AS normalized_name, l.count, r.kp1, r.kp2, r.effort_score
+FROM lacking l JOIN ranked r USING (layout_id, rank)"""
+
+# Scores every pair anew after each swap.
+BEST_KEY_SWAPS = "WITH " + _TYPED_CTE + """,
+effort AS (
+  SELECT a.layout_id, a.pos AS pos_a, b.pos AS pos_b, a.cost + b.cost + CAST(a.hand <> b.hand AS INT) AS effort
+  FROM costs a JOIN costs b USING (layout_id)
+),
+total AS (
+  SELECT layout_id, sum(count * effort) AS total FROM tpairs JOIN effort USING (layout_id, pos_a, pos_b) GROUP BY layout_id
+),
+moved AS (
+  SELECT k.layout_id, k.pos1, k.pos2, t.count,
+         CASE t.pos_a WHEN k.pos1 THEN k.pos2 WHEN k.pos2 THEN k.pos1 ELSE t.pos_a END AS pos_a,
+         CASE t.pos_b WHEN k.pos1 THEN k.pos2 WHEN k.pos2 THEN k.pos1 ELSE t.pos_b END AS pos_b
+  FROM kp k JOIN tpairs t USING (layout_id)
+),
+after AS (
+  SELECT layout_id, pos1, pos2, sum(count * effort) AS total
+  FROM moved JOIN effort USING (layout_id, pos_a, pos_b) GROUP BY layout_id, pos1, pos2
+),
+changes AS (
+  SELECT layout_id, k.pos1, k.pos2, k.kp1, k.kp2,
+         CAST(coalesce(a.total, 0) - coalesce(t.total, 0) AS BIGINT) AS effort_change
+  FROM kp k LEFT JOIN after a USING (layout_id, pos1, pos2) LEFT JOIN total t USING (layout_id)
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY layout_id ORDER BY effort_change, pos1, pos2) AS INT) AS rank FROM changes"""
+
+COMBO_MISFIRE_JOB = "WITH " + _CLEANED_CTE + "," + _KEYMAPS_CTE + """,
+used AS (
+  SELECT s.keymap_id, p.name, p.following_name, p.gap_us
+  FROM cpairs p JOIN capture_sessions s ON s.session_file = p.session WHERE s.keymap_id IS NOT NULL
+),
+edges AS (
+  SELECT keymap_id, key1, key2, binding, upper(replace(key1, 'ß', 'SS')) AS n1, upper(replace(key2, 'ß', 'SS')) AS n2 FROM graph
+)
+SELECT e.keymap_id, e.key1, e.key2, e.binding, count(u.gap_us) AS n_pairs,
+       count(u.gap_us) FILTER (WHERE u.gap_us < 50000) AS n_misfires
+FROM edges e LEFT JOIN used u ON u.keymap_id = e.keymap_id
+  AND ((u.name = e.n1 AND u.following_name = e.n2) OR (u.name = e.n2 AND u.following_name = e.n1))
+GROUP BY ALL"""
+
+WRITE_KEY_COUNTS_CSV = "WITH " + _EVENTS_CTE + """
+SELECT row_number() OVER (ORDER BY count, normalized_name NULLS FIRST) - 1 AS row_index, normalized_name, type, count
+FROM (SELECT normalized_name, any_value(type) AS type, count(*) AS count FROM events GROUP BY normalized_name)"""

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typelens import tables
-from typelens.operators import combos as cmb
+from typelens.operators import comparison as cmp
 from typelens.operators import events as ev
 from typelens.operators import frequency as fq
 from typelens.operators import keymaps as km
 from typelens.operators import layout as lay
 from typelens.operators.ranking import global_rank
+from typelens.operators.sequence import followed_counts
 from typelens.session import new_work_dir
 from typelens.sources import csv_files
 from typelens.sources import layouts as lsrc
@@ -94,6 +95,15 @@ def write_counts_csv(spark: SparkSession, folder: str, out: str | None = None) -
     return csv_files.read_bigram_counts_csv(spark, path)
 
 
+def write_key_counts_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Export key counts rarest first, each line numbered from 0 in an unnamed
+    column, and read the file set back: row_index, normalized_name, type, count."""
+    path = os.path.join(_out(spark, out, "key-counts-csv"), "key_counts")
+    ranked = fq.order_by_count(fq.key_counts(results._events(spark, folder)), ["normalized_name"])
+    csv_files.write_key_counts_csv(ranked, path, mode="overwrite", index=True)
+    return csv_files.read_indexed_key_counts_csv(spark, path)
+
+
 # ---- layouts and combos -------------------------------------------------------------
 
 def combo_ranking_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -122,6 +132,42 @@ def write_combos_csv(spark: SparkSession, folder: str, out: str | None = None) -
     return csv_files.read_combos_csv(spark, path)
 
 
+def _followed(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Counts of each key and its quick successor without SHIFT, kept as a table: all that the comparisons need of the log."""
+    return _write_parquet(followed_counts(ev.drop_keys(results._events(spark, folder))), path)
+
+
+def layout_scorecard_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Compare all valid layouts by the finger work that the whole log would take on each.
+
+    The log is parsed once, into ``followed/``; the scorecard is written to ``scorecard/``.
+    """
+    out = _out(spark, out, "layout-scorecard")
+    layouts = tables.load(spark, folder, "layouts")
+    typed = cmp.typed_keys(lay.layout_keys(layouts), lsrc.fingers_table(layouts))
+    card = cmp.layout_scorecard(_followed(spark, folder, os.path.join(out, "followed")), typed, lsrc.valid_layouts(layouts))
+    return _write_parquet(card, os.path.join(out, "scorecard"))
+
+
+def combo_assignment_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Propose a combo set per layout: the most typed keys that it lacks get its
+    easiest combos. Written to ``assignment/``."""
+    out = _out(spark, out, "combo-assignment")
+    keys = lay.layout_keys(tables.load(spark, folder, "layouts"))
+    assigned = cmp.assign_combos(fq.key_counts(results._events(spark, folder)), keys, results.rank_combos(spark, folder))
+    return _write_parquet(assigned, os.path.join(out, "assignment"))
+
+
+def layout_improvement_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Swap the labels of every valid layout, two at a time and the best swap
+    first, until no swap lowers the effort of the logged typing. Written to ``improved/``."""
+    out = _out(spark, out, "layout-improvement")
+    layouts = tables.load(spark, folder, "layouts")
+    better = cmp.improved_layouts(_followed(spark, folder, os.path.join(out, "followed")),
+                                  lay.layout_keys(layouts), lsrc.fingers_table(layouts))
+    return _write_parquet(better, os.path.join(out, "improved"))
+
+
 def _heat_map_outputs(spark: SparkSession, folder: str, weighted: DataFrame, out: str) -> DataFrame:
     layouts = tables.load(spark, folder, "layouts")
     keys = lay.layout_keys(layouts)
@@ -169,6 +215,15 @@ def keymap_combo_extraction_job(spark: SparkSession, folder: str, out: str | Non
     return _write_parquet(graph, os.path.join(out, "combo_graph"))
 
 
+def combo_misfire_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Find bound combos that ordinary typing triggers, from the sessions that use
+    each keymap. Written to ``misfires/``."""
+    out = _out(spark, out, "combo-misfires")
+    found = km.combo_misfires(results.combo_graph(spark, folder), results._events(spark, folder),
+                              tables.load(spark, folder, "capture_sessions"))
+    return _write_parquet(found, os.path.join(out, "misfires"))
+
+
 # ---- batch ingest -------------------------------------------------------------------
 
 EVENT_TABLE_COLUMNS = ("session", "line_no", "event_us", "name", "normalized_name", "type")

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from typelens import tables
 from typelens.operators import combos as cmb
+from typelens.operators import comparison as cmp
 from typelens.operators import events as ev
 from typelens.operators import frequency as fq
 from typelens.operators import keymaps as km
 from typelens.operators import layout as lay
+from typelens.operators import patterns as pat
 from typelens.operators import sessions as ses
 from typelens.operators import typists as typ
-from typelens.operators.sequence import quick_pairs, typing_bursts, with_following_key as _with_following
+from typelens.operators.sequence import followed_counts, quick_pairs, typing_bursts, with_following_key as _with_following
 from typelens.sources import bigram_exports as bex
 from typelens.sources import keypress_log as klog
 from typelens.sources import layouts as lsrc
@@ -127,6 +129,16 @@ def symmetric_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return fq.symmetric_pair_counts(letter_bigrams(spark, folder))
 
 
+def key_confusions(spark: SparkSession, folder: str) -> DataFrame:
+    return pat.key_confusions(_events(spark, folder))
+
+
+def frequent_key_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Sequences of three and more keys that a tenth of all capture files hold."""
+    log = tables.load(spark, folder, "keypress_log")
+    return pat.frequent_sequences(ev.keypress_events(log), log.select("session_file").distinct().count())
+
+
 # ---- exported bigram files --------------------------------------------------
 
 def read_bigram_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,6 +236,11 @@ def rank_combos(spark: SparkSession, folder: str) -> DataFrame:
     return cmb.rank_combos(distinct_finger_combos(spark, folder))
 
 
+def best_key_swaps(spark: SparkSession, folder: str) -> DataFrame:
+    keys, fingers = _keys_and_fingers(spark, folder)
+    return cmp.best_key_swaps(followed_counts(ev.drop_keys(_events(spark, folder))), keys, fingers)
+
+
 # ---- keymaps --------------------------------------------------------------------
 
 def read_keymaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,6 +303,10 @@ def typing_speed_per_typist(spark: SparkSession, folder: str) -> DataFrame:
     return typ.typing_speed_per_typist(quick_pairs(_events(spark, folder)), _sessions(spark, folder))
 
 
+def typist_local_hours(spark: SparkSession, folder: str) -> DataFrame:
+    return typ.typist_local_hours(_events(spark, folder), _sessions(spark, folder))
+
+
 def session_typing_bursts(spark: SparkSession, folder: str) -> DataFrame:
     return typ.session_typing_bursts(typing_bursts(_events(spark, folder)), _sessions(spark, folder))
 

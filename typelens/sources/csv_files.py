@@ -1,8 +1,8 @@
 """CSV export and import of count tables and combo rankings.
 
 Files are RFC 4180: a field holding a comma, double quote or line break is
-quoted with inner quotes doubled, and null is an empty field, so keys such
-as ``"``, ``'``, ``,`` and ``\\`` round-trip unchanged.
+quoted with inner quotes doubled, null is an empty field and an empty text a pair
+of quotes, so keys such as ``"``, ``'``, ``,`` and ``\\`` round-trip unchanged.
 """
 
 from __future__ import annotations
@@ -15,22 +15,26 @@ from typelens import schemas
 from typelens.functions.literals import encode_pair
 from typelens.operators.ranking import global_rank
 
-_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
-                "multiLine": "true", "encoding": "UTF-8",
+_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8",
                 # Without these, writing and reading trim the names.
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_WRITE_OPTIONS = _CSV_OPTIONS | {"nullValue": "", "emptyValue": '""'}
+# A field without quotes and content is given this value, which becomes null; no text holds U+FFFF, which is no character.
+_READ_OPTIONS = _CSV_OPTIONS | {"nullValue": "\uffff", "emptyValue": ""}
+
+_INDEX_BITS = 33  # monotonically_increasing_id keeps the row's place in its partition in the low 33 bits
 
 
 def _writer(df: DataFrame):
     w = df.write
-    for k, v in _CSV_OPTIONS.items():
+    for k, v in _WRITE_OPTIONS.items():
         w = w.option(k, v)
     return w
 
 
 def _reader(spark: SparkSession, schema: T.StructType):
     r = spark.read.schema(schema)
-    for k, v in _CSV_OPTIONS.items():
+    for k, v in _READ_OPTIONS.items():
         r = r.option(k, v)
     return r
 
@@ -47,10 +51,14 @@ def write_ranked_csv(ranked: DataFrame, columns: list[str], path: str,
     as a pandas export does.
     """
     out = ranked.orderBy("rank")
-    if index:
-        out = out.withColumn("", (F.col("rank") - 1).cast("long"))
-        columns = ["", *columns]
-    _writer(out.select(*columns)).mode(mode).csv(path)
+    if not index:
+        _writer(out.select(*columns)).mode(mode).csv(path)
+        return path
+    # The CSV writer would put the empty name of the first column in quotes.
+    line = F.to_csv(F.struct((F.col("rank") - 1).cast("long").alias("_index"), *columns), _WRITE_OPTIONS)
+    starts_file = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _INDEX_BITS) - 1)) == 0
+    header = F.when(starts_file, F.lit(",".join(["", *columns]) + "\n")).otherwise(F.lit(""))
+    out.select(F.concat(header, line).alias("value")).write.mode(mode).text(path)
     return path
 
 
@@ -65,7 +73,7 @@ def write_bigram_counts_csv(ranked_counts: DataFrame, path: str,
 
 def write_key_counts_csv(ranked_counts: DataFrame, path: str, mode: str = "errorifexists",
                          index: bool = False) -> str:
-    """Write key counts with header normalized_name,type,count, rarest first."""
+    """Write key counts with header normalized_name,type,count, rarest first; ``index`` as in ``write_ranked_csv``."""
     return write_ranked_csv(ranked_counts, ["normalized_name", "type", "count"], path, mode, index)
 
 
@@ -84,6 +92,12 @@ def read_bigram_counts_csv(spark: SparkSession, path: str) -> DataFrame:
     return _with_line_rank(df).select("rank", "bigram", "type", "following_type", "count")
 
 
+def read_indexed_key_counts_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read key counts written with an index back: row_index, normalized_name, type, count."""
+    schema = T.StructType([T.StructField("row_index", T.LongType()), *schemas.KEY_COUNTS_CSV.fields])
+    return _reader(spark, schema).csv(path)
+
+
 def read_key_counts_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a written key count file back with ``rank`` its line order."""
     df = _reader(spark, schemas.KEY_COUNTS_CSV).csv(path)

@@ -8,6 +8,9 @@ from pyspark.sql import types as T
 
 from typelens import schemas
 
+# Put after each record with a number of its own; missing or moved if the line holds more than a record.
+_RECORD_OR_END = T.StructType([*schemas.LOG_RECORD.fields, T.StructField("_end", T.LongType())])
+
 # Strict JSON: no single quotes, no NaN or Infinity.
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -18,15 +21,16 @@ def parse_lines(log: DataFrame, line: str = "line") -> DataFrame:
     Only the ``time`` (a number) and ``name`` (a string) members are read;
     ``\\u00f1`` escapes are decoded and other members are ignored. A line that
     is not exactly one JSON object (cut off mid-record, zero bytes, empty, two
-    records, text after the record) is corrupt and gets null time and name.
+    records, text or brackets after the record) is corrupt and gets null time and name.
     """
-    # As an array, a line with more than its record has more items or fails to parse.
-    rec = F.from_json(F.concat(F.lit("["), F.col(line), F.lit("]")), T.ArrayType(schemas.LOG_RECORD), _PARSE_OPTIONS)
+    end = F.xxhash64(line)
+    rec = F.from_json(F.concat(F.lit("["), F.col(line), F.lit(',{"_end":'), end.cast("string"), F.lit("}]")),
+                      T.ArrayType(_RECORD_OR_END), _PARSE_OPTIONS)
     # The parsed record comes out of a generator so that filters on the
     # parsed fields stop above it: otherwise Catalyst substitutes the parse
     # into every pushed-down predicate and each line is parsed several times.
     parsed = log.select("*", F.inline(F.array(F.struct(rec.alias("_rec")))))
-    corrupt = ~F.coalesce((F.size("_rec") == 1) & F.get("_rec", 0).isNotNull(), F.lit(False))
+    corrupt = ~F.coalesce((F.size("_rec") == 2) & F.get("_rec", 0).isNotNull() & (F.get("_rec", 1)["_end"] == end), F.lit(False))
     return (parsed
             .withColumn("corrupt", corrupt)
             .withColumn("time", F.when(~F.col("corrupt"), F.get("_rec", 0)["time"]))
