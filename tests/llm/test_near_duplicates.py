@@ -69,11 +69,26 @@ def test_components(spark, links, roots):
     assert {bytes(r.node): bytes(r.root) for r in got.collect()} == roots
 
 
-def test_ties_do_not_depend_on_order(spark):
-    roots = [bytes([k]) for k in range(6)]
-    for order in (roots, roots[::-1]):
-        placed = spark.createDataFrame([(1, r, r) for r in order], "band long, node binary, root binary").coalesce(1)
-        assert [(r.band, bytes(r.most), r.n) for r in near_duplicates.commonest_roots(placed).collect()] == [(1, roots[-1], 6)]
+def test_copies_that_are_too_different_do_not_meet(spark):
+    draw = random.Random(8)
+    # Texts made up for the test: all made from one, some near enough to each other and most not.
+    base = [f"w{k}" for k in range(400)]
+    rows = []
+    for changed, n in ((5, 20), (12, 80)):
+        for _ in range(n):
+            words = list(base)
+            for k in draw.sample(range(0, 400, 5), changed):
+                words[k] = f"x{draw.randrange(10**9)}"
+            rows.append((len(rows), " ".join(words)))
+    texts = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "xxhash64(text) AS text_hash")
+    got = near_duplicates.near_duplicates(texts, shingle=4).drop("text_hash", "component").collect()
+    assert sorted(map(tuple, got), key=str) == brute_force(rows, 4)
+    _, nodes, _ = near_duplicates.signed_buckets(texts, 4)
+    sets = near_duplicates.shared_sets(texts, nodes, nodes, 4)
+    meet = near_duplicates.similar_across(sets, nodes.selectExpr("node", "node AS root"), 80).count()
+    found = [shingles(t, 4) for _, t in rows]
+    similar = sum(100 * len(a & b) >= 80 * len(a | b) for i, a in enumerate(found) for b in found[:i])
+    assert 0 < similar <= meet <= 2 * similar < 400
 
 
 def test_whole_table(spark, data_root):

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from typelens.llm.counts import broadcast_if_small
 from typelens.llm.tokens import blocks_of, string_buffers
 from typelens.llm.words import find_words, mix, windows
 from typelens.session import ensure_checkpoint_dir
@@ -28,6 +29,12 @@ LIKELY = 0.6
 # Share of equal minima from which texts are taken for copies where their whole sets are not compared.
 COPIES = 0.7
 
+# Texts up to this number are picked by a list sent to all tasks; more are picked by a shuffle.
+BROADCAST_ROWS = 1_000_000
+
+# Counters for how often shingles occur, by their first bits. Shared counters cost time, not links.
+COUNTER_BITS = 20
+
 _draw = np.random.default_rng(20_240_607)
 _FACTORS = _draw.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _TERMS = _draw.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
@@ -120,18 +127,65 @@ def likely_links(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
             .mapInArrow(lambda b: _likely(b, least), "a binary, b binary").checkpoint())
 
 
-def confirmed_links(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+def shared_sets(texts: DataFrame, nodes: DataFrame, shared: DataFrame, size: int) -> DataFrame:
+    """(node, shingles) of every node that shares a bucket, from one text of each."""
+    chosen = broadcast_if_small(nodes.join(shared.select("node").distinct(), "node", "left_semi").select(
+        "first.doc_id", "first.text_hash"), BROADCAST_ROWS)
+    return (texts.join(chosen, (texts["doc_id"].eqNullSafe(chosen["doc_id"])) & (texts["text_hash"] == chosen["text_hash"]), "left_semi")
+            .mapInArrow(lambda b: _sets(b, size), "node binary, shingles binary").dropDuplicates(["node"]).checkpoint())
+
+
+def confirmed_links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole shingle sets are similar enough."""
-    likely = likely_links(pairs, nodes, LIKELY)
-    needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    chosen = nodes.join(needed, "node", "left_semi").select("first.doc_id", "first.text_hash")
-    sets = (texts.join(chosen, (texts["doc_id"].eqNullSafe(chosen["doc_id"]))
-                       & (texts["text_hash"] == chosen["text_hash"]), "left_semi")
-            .mapInArrow(lambda b: _sets(b, size), "node binary, shingles binary").dropDuplicates(["node"]))
-    return (likely.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    return (likely_links(pairs, nodes, LIKELY).join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .mapInArrow(lambda b: _linked(b, percent), "a binary, b binary"))
 
 
+def _count_shingles(batches):
+    total = np.zeros(1 << COUNTER_BITS, np.int64)
+    for batch in batches:
+        shingles = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
+        total += np.bincount((shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total))
+    some = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["counter", "n"])
+
+
+def _rarest(batches, counters: np.ndarray, percent: int):
+    """The rarest shingles of each set, by which it finds smaller sets and, if ``listed``, is found by larger ones."""
+    for batch in batches:
+        parts = []
+        for k, packed in enumerate(batch.column("shingles")):
+            own = np.frombuffer(packed.as_py(), np.uint64)
+            n = len(own)
+            asks, is_listed = n - -(-percent * n // 100) + 1, n - -(-2 * percent * n // (100 + percent)) + 1
+            order = np.lexsort((own, counters[(own >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]))[:asks]
+            parts.append((own[order], np.arange(len(order)), np.full(len(order), n), np.arange(len(order)) < is_listed, np.full(len(order), k)))
+        if parts:
+            shingle, at, size, listed, row = (np.concatenate(part) for part in zip(*parts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingle.view(np.int64)), pa.array(at), pa.array(size), pa.array(listed), batch.column("node").take(pa.array(row)),
+                 batch.column("root").take(pa.array(row))], ["shingle", "at", "size", "listed", "node", "root"])
+
+
+def similar_across(sets: DataFrame, placed: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of the nodes of ``placed`` (node, root) that may be similar and have different roots.
+
+    Sets are put in one order of shingles, rarest first. If two are similar, the first shingle they have in common
+    stands so early in both that enough others can follow.
+    """
+    members = sets.join(placed, "node").checkpoint()
+    counted = members.select("shingles").mapInArrow(_count_shingles, "counter long, n long").groupBy("counter").agg(
+        F.sum("n").alias("n")).toArrow()
+    counters = np.zeros(1 << COUNTER_BITS, np.int64)
+    counters[counted.column("counter").to_numpy()] = counted.column("n").to_numpy()
+    rarest = members.mapInArrow(lambda b: _rarest(b, counters, percent),
+                                "shingle long, at long, size long, listed boolean, node binary, root binary").checkpoint()
+    found = rarest.where("listed").select("shingle", *(F.col(c).alias(f"{c}_b") for c in ("at", "size", "node", "root")))
+    enough = f"{100 + percent} * least(size - at, size_b - at_b) >= {percent} * (size + size_b)"
+    return (rarest.join(found, "shingle").where("root <> root_b AND (size_b < size OR size_b = size AND node_b < node)")
+            .where(enough).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b) that is not its component's smallest, its root.
 
@@ -187,15 +241,6 @@ def copy_groups(texts: DataFrame, shingle: int = 5) -> DataFrame:
         "text_hash", F.xxhash64(F.coalesce("root", "node")).alias("origin"))
 
 
-def commonest_roots(placed: DataFrame) -> DataFrame:
-    """(band, most, n) for ``placed`` (band, node, root): the root of most members, and how many roots there are.
-
-    Equal numbers go to the greater root, so that every evaluation names the same one.
-    """
-    sizes = placed.groupBy("band", "root").count()
-    return sizes.groupBy("band").agg(F.max(F.struct("count", "root"))["root"].alias("most"), F.count("*").alias("n"))
-
-
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose sets of ``shingle``-word shingles overlap by at least ``percent`` %.
 
@@ -216,19 +261,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
                         F.xxhash64("text").alias("text_hash"))
     signed, nodes, shared = signed_buckets(texts, shingle)
     pairs = _with_head(shared)
-    roots = connected_components(confirmed_links(pairs, nodes, texts, shingle, percent))
+    sets = shared_sets(texts, nodes, shared, shingle)
+    roots = connected_components(confirmed_links(pairs, nodes, sets, percent))
 
-    # Buckets that still span components: compare members outside the commonest one with the others.
+    # Buckets that still span components may hold links between members other than the central one.
     placed = shared.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    most = commonest_roots(placed).where("n > 1")
-    split = placed.join(most.drop("n"), "band")
-    few = split.where("root <> most").select("band", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    rest = split.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"), "most")
-    # Of two members outside the commonest component, only the smaller asks.
-    across = few.join(rest, "band").where("root_a <> root_b AND (root_b = most OR a < b)").select("a", "b").distinct()
+    split = placed.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    across = similar_across(sets, placed.join(split, "band", "left_semi").select("node", "root").distinct(), percent)
     across = across.join(pairs, (F.least(across.a, across.b) == F.least(pairs.a, pairs.b))
                          & (F.greatest(across.a, across.b) == F.greatest(pairs.a, pairs.b)), "left_anti")
-    more = confirmed_links(across, nodes, texts, shingle, percent)
+    more = confirmed_links(across, nodes, sets, percent)
     roots = connected_components(roots.toDF("a", "b").unionByName(more))
 
     labelled = signed.drop("minima", "bands").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
