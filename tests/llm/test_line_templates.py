@@ -1,5 +1,7 @@
 """Recurring lines, on documents made up for these tests."""
 
+from collections import defaultdict
+
 import numpy as np
 
 from typelens.llm.line_templates import drop_recurring_lines
@@ -61,3 +63,31 @@ def test_fields_are_found_in_lines_of_any_length(spark):
     docs = spark.createDataFrame([(k, f"{body}\n{line}") for k, (body, line) in enumerate(zip(bodies, lines))],
                                  "doc_id long, text string")
     assert {r.doc_id: r.text for r in drop_recurring_lines(docs).collect()} == dict(enumerate(bodies))
+
+
+def test_unrelated_lines_that_begin_alike_do_not_hide_a_template(spark):
+    draw = np.random.default_rng(8)
+    # Bylines made up for the test. Some names are common among the other lines too.
+    names = ["nameq", *(f"name{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(39))]
+    lines = [f"Posted by {name} in the sports section" for name in names]
+    others = [f"Posted by {'nameq' if k % 4 == 0 else _prose(draw, 1)} {_prose(draw, 4)}" for k in range(400)]
+    docs = [f"{_prose(draw)}\n{line}" for line in lines + others]
+    got = drop_recurring_lines(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.n_dropped} == set(range(40))
+
+
+def test_repeated_lines_equal_a_plain_count(spark):
+    draw = np.random.default_rng(9)
+    pool = [_prose(draw, int(n)) for n in draw.integers(1, 30, 60)]
+    texts = []
+    for _ in range(120):
+        shared = [pool[min(int(k), 59)] for k in draw.exponential(12, 4)]
+        texts.append("\n".join([_prose(draw, 60), *shared, _prose(draw, 60)]))
+    holders = defaultdict(set)
+    for k, text in enumerate(texts):
+        for line in text.split("\n"):
+            holders[line].add(k)
+    want = {k: "\n".join(line for line in text.split("\n") if len(holders[line]) < 10) for k, text in enumerate(texts)}
+    got = drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == want
+    assert want != dict(enumerate(texts))

@@ -7,8 +7,9 @@ documents share are templates, and the lines that follow them go.
 
 Fields without digits may stand anywhere in lines of any length. They are found
 among the lines of one node, which have their number of words and their leading
-words in common: words that many of these lines have at the same place are fixed,
-and all others variable.
+words in common: lines that also share their commonest words, each at its place,
+follow one template if these make up half of the line. What other lines the node
+holds does not matter.
 
 Copies of a document share all of their lines without being templates, so all near
 copies of one text count as a single document.
@@ -16,7 +17,7 @@ copies of one text count as a single document.
 
 from __future__ import annotations
 
-from functools import reduce
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 from typelens.llm.counts import broadcast_if_small
 from typelens.llm.near_duplicates import copy_groups
 from typelens.llm.tokens import blocks_of, string_buffers
-from typelens.llm.words import LETTERS_DIGITS, RangeHashes, find_words, mix, starts_inside, windows
+from typelens.llm.words import LETTERS_DIGITS, RangeHashes, Words, find_words, mix
 from typelens.session import ensure_checkpoint_dir
 
 # Words at the start of a line that no variable part covers, and equal parts of the rest.
@@ -36,8 +37,11 @@ LEADING, PARTS = 2, 4
 # Templates up to this number are sent to all tasks; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
-# The same for nodes with their fixed words.
-BROADCAST_NODES = 50_000
+# Bytes of text whose lines a task holds in memory at once.
+BLOCK_BYTES = 4 << 20
+
+# Words in a line's fields that may be commoner in its node than the words of its template.
+COMMON_FIELDS = 3
 
 _VARIABLE = np.uint64(0x5851F42D4C957F2D)
 _NODE = np.uint64(0x9FB21C651E98DF25)
@@ -45,8 +49,21 @@ _DIGIT = np.zeros(256, bool)
 _DIGIT[ord("0"):ord("9") + 1] = True
 
 
-def _lines_of(data: np.ndarray, offsets: np.ndarray):
-    """(text, line number, words, first word, end of words) of every line with words."""
+@dataclass
+class Lines:
+    """Lines with words: line i is number[i] of text[i] and has words first[i]:last[i]."""
+
+    text: np.ndarray
+    number: np.ndarray
+    words: Words
+    first: np.ndarray
+    last: np.ndarray
+    has_digit: np.ndarray
+    has_letter: np.ndarray
+
+
+def find_lines(data: np.ndarray, offsets: np.ndarray) -> Lines:
+    """Lines of the texts data[offsets[t]:offsets[t + 1]]."""
     breaks = np.flatnonzero(data == 10) + 1
     starts = np.unique(np.concatenate([offsets[:-1], breaks]))
     starts = starts[starts < len(data)]
@@ -54,27 +71,26 @@ def _lines_of(data: np.ndarray, offsets: np.ndarray):
     number = np.searchsorted(breaks, starts, "right") - np.searchsorted(breaks, offsets[text], "right")
     words = find_words(data, np.append(starts, len(data)))
     filled = np.flatnonzero(np.diff(words.of_text))
-    text, number = text[filled], number[filled]
-    first, last = words.of_text[:-1][filled], words.of_text[1:][filled]
-    return text, number, words, first, last
+    # What follows a word up to the next one is white space, neither digit nor letter.
+    has_digit, has_letter = (np.logical_or.reduceat(kind[data], words.starts) if len(words.starts) else np.zeros(0, bool)
+                             for kind in (_DIGIT, LETTERS_DIGITS & ~_DIGIT))
+    return Lines(text[filled], number[filled], words, words.of_text[:-1][filled], words.of_text[1:][filled],
+                 has_digit, has_letter)
 
 
-def line_paths(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, line number, path) of every path that a line of the texts data[offsets[t]:offsets[t + 1]] takes.
+def line_paths(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, line number, path) of every path that a line takes.
 
     At least half of the words on a path are fixed. A line of mostly variable
     words has only itself as a path; one without words has none.
     """
-    text, number, words, first, last = _lines_of(data, offsets)
+    first, last, variable = lines.first, lines.last, lines.has_digit
     size = last - first
-
-    digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-    variable = digits[words.ends] > digits[words.starts]
     n_variable = np.concatenate([[0], np.cumsum(variable)])
-    ranges = RangeHashes(np.where(variable, _VARIABLE, words.hashes))
+    ranges = RangeHashes(np.where(variable, _VARIABLE, lines.words.hashes))
     whole = ranges.between(first, last, first)
     fixed = size - (n_variable[last] - n_variable[first])
-    plain = RangeHashes(words.hashes).between(first, last, first)
+    plain = RangeHashes(lines.words.hashes).between(first, last, first)
     paths = [(np.arange(len(size)), np.where(2 * fixed >= size, whole, plain))]
     long = np.flatnonzero(size >= LEADING + 2 * PARTS)
     for part in range(PARTS):
@@ -87,40 +103,41 @@ def line_paths(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
         paths.append((at, whole[at] - ranges.between(a, b, first[at]) + np.uint64(part + 1)))
     at = np.concatenate([at for at, _ in paths])
     path = mix(np.concatenate([path for _, path in paths]) + size[at].astype(np.uint64) * _VARIABLE)
-    return text[at], number[at], path
+    return lines.text[at], lines.number[at], path
 
 
-def line_nodes(data: np.ndarray, offsets: np.ndarray):
-    """(text, line number, node, words, first, last) of lines longer than their leading words.
+def line_nodes(lines: Lines):
+    """(line, node, form, words still needed, words) of the lines longer than their leading words.
 
-    Line i has words[first[i]:last[i]]. Words with digits or without letters, such as
-    the bars of a table, are all the same word, and lines of which half or more are
-    such words are left out.
+    ``line`` counts in ``lines``, and ``words`` are those of all lines. Words with
+    digits or without letters, such as the bars of a table, are all the same word,
+    and lines of which half or more are such words are left out. Lines of equal words
+    have one form. Beside its leading words, a line needs so many fixed ones to have half.
     """
-    text, number, words, first, last = _lines_of(data, offsets)
-    digits, letters = (np.concatenate([[0], np.cumsum(kind[data])]) for kind in (_DIGIT, LETTERS_DIGITS & ~_DIGIT))
-    variable = (digits[words.ends] > digits[words.starts]) | (letters[words.ends] == letters[words.starts])
+    variable = lines.has_digit | ~lines.has_letter
     n_variable = np.concatenate([[0], np.cumsum(variable)])
-    hashes = np.where(variable, _VARIABLE, words.hashes)
-    size = last - first
-    long = (size > LEADING) & (2 * (n_variable[last] - n_variable[first]) < size)
-    text, number, first, last = text[long], number[long], first[long], last[long]
-    lead = RangeHashes(hashes).between(first, first + LEADING, first)
-    return text, number, mix(lead + (last - first).astype(np.uint64) * _NODE), hashes, first, last
+    hashes = np.where(variable, _VARIABLE, lines.words.hashes)
+    size = lines.last - lines.first
+    line = np.flatnonzero((size > LEADING) & (2 * (n_variable[lines.last] - n_variable[lines.first]) < size))
+    first, last, size = lines.first[line], lines.last[line], size[line]
+    ranges = RangeHashes(hashes)
+    node = mix(ranges.between(first, first + LEADING, first) + size.astype(np.uint64) * _NODE)
+    leading = LEADING - (n_variable[first + LEADING] - n_variable[first])
+    return line, node, mix(ranges.between(first, last, first) ^ node), np.maximum((size + 1) // 2 - leading, 1), hashes
 
 
 def _blocks(batches):
     for batch in batches:
         data, offsets = string_buffers(batch.column("text"))
-        for first, last in blocks_of(offsets):
-            yield batch, first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
+        for first, last in blocks_of(offsets, BLOCK_BYTES):
+            yield batch, first, find_lines(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first])
 
 
 def _count(batches):
     """(path or node, number of documents that have it) for each block."""
-    for _, _, data, offsets in _blocks(batches):
-        (text, _, path), (of_node, _, node, *_) = line_paths(data, offsets), line_nodes(data, offsets)
-        text, path = np.concatenate([text, of_node]), np.concatenate([path, node])
+    for _, _, lines in _blocks(batches):
+        (text, _, path), (line, node, *_) = line_paths(lines), line_nodes(lines)
+        text, path = np.concatenate([text, lines.text[line]]), np.concatenate([path, node])
         order = np.lexsort((text, path))
         text, path = text[order], path[order]
         new = np.ones(len(path), bool)
@@ -130,8 +147,8 @@ def _count(batches):
 
 
 def _lines(batches):
-    for batch, first, data, offsets in _blocks(batches):
-        text, number, path = line_paths(data, offsets)
+    for batch, first, lines in _blocks(batches):
+        text, number, path = line_paths(lines)
         take = pa.array(first + text)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(take), batch.column("text_hash").take(take), pa.array(number, pa.int32()),
@@ -139,60 +156,57 @@ def _lines(batches):
 
 
 def _node_lines(batches):
-    for batch, first_text, data, offsets in _blocks(batches):
-        text, number, node, hashes, first, last = line_nodes(data, offsets)
-        size = last - first
+    for batch, first_text, lines in _blocks(batches):
+        line, node, form, needed, hashes = line_nodes(lines)
+        first, size = lines.first[line], lines.last[line] - lines.first[line]
         ends = np.concatenate([[0], np.cumsum(size)])
         at = np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)
-        take = pa.array(first_text + text)
+        take = pa.array(first_text + lines.text[line])
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(take), batch.column("text_hash").take(take), pa.array(number, pa.int32()),
-             pa.array(node.view(np.int64)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[at].view(np.int64)))],
-            ["doc_id", "text_hash", "line", "path", "words"])
-
+            [batch.column("doc_id").take(take), batch.column("text_hash").take(take), pa.array(lines.number[line], pa.int32()),
+             pa.array(node.view(np.int64)), pa.array(form.view(np.int64)), pa.array(needed, pa.int32()),
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[at].view(np.int64)))],
+            ["doc_id", "text_hash", "line", "path", "form", "needed", "words"])
 
-def _word_counts(forms: DataFrame) -> DataFrame:
-    """How many of ``forms`` (path, words) of each path have a word at a place."""
-    return forms.select("path", F.posexplode("words").alias("at", "word")).groupBy("path", "at", "word").agg(
-        F.count("*").alias("n"))
 
+def form_templates(forms: DataFrame, min_docs: int) -> DataFrame:
+    """(form, path) of the templates that ``forms`` (path of the node, form, needed, words, n lines) follow.
 
-def lines_with_fields(lines: DataFrame, min_docs: int) -> DataFrame:
-    """(doc_id, text_hash, line, path) of those ``lines`` (with their node as path, and words) that follow a template.
-
-    The commonest word after the leading ones splits a node. Among the lines that
-    have it, words of more than half of them are fixed. A template fixes half of
-    its words or more, and must not rest on one chance word: if most lines of the
-    node lack the splitting word, another fixed word must go with it. Nor is it
-    enough to begin alike by one word more, as much prose does. The lines
-    without it are a node of their own, until no word is in a quarter of them.
+    The words of a form are ranked by how many forms of the node have them at the
+    same place. Neighbours in this ranking that give the line half of its words
+    make a template; it starts at the commonest word or, since a field can hold a
+    common word too, up to COMMON_FIELDS words later. So that chance does not make
+    templates, two words must agree beside the leading ones, or one that most forms
+    of the node have, and not only words that follow the leading ones at once.
     """
-    found = []
     number = int(_VARIABLE.astype(np.int64))
-    while not lines.isEmpty():
-        # Repeated lines weigh once.
-        forms = lines.select("path", "words").distinct().checkpoint()
-        sizes = forms.groupBy("path").agg(F.count("*").alias("forms"))
-        splits = (_word_counts(forms).where(f"at >= {LEADING} AND word <> {number}").groupBy("path")
-                  .agg(F.max(F.struct("n", "at", "word")).alias("split")).join(sizes, "path")
-                  .where("split.n > 1 AND 4 * split.n >= forms")).checkpoint()
-        splits = broadcast_if_small(splits, BROADCAST_NODES)
-        has = F.expr("words[split.at] = split.word")
-        fixed = (_word_counts(forms.join(splits, "path").where(has).select("path", "words")).join(splits, "path")
-                 .where("2 * n > split.n").groupBy("path", "forms", "split")
-                 .agg(F.collect_list(F.struct("at", "word")).alias("fixed"))
-                 .withColumn("n_fixed", F.expr(f"size(filter(fixed, f -> f.word <> {number}))"))
-                 .where(f"exists(fixed, f -> f.at > {LEADING} AND f.word <> {number})")
-                 .where(f"2 * split.n > forms OR size(filter(fixed, f -> f.at >= {LEADING} AND f.word <> {number})) > 1")
-                 .select("path", "fixed", "n_fixed")).checkpoint()
-        follows = F.expr("2 * n_fixed >= size(words) AND forall(fixed, f -> words[f.at] = f.word)")
-        found.append(lines.join(broadcast_if_small(fixed, BROADCAST_NODES), "path").where(follows).select(
-            "doc_id", "text_hash", "line", F.xxhash64("path", F.lit(1)).alias("path")))
-        rest = lines.join(splits, "path").where(~has).select(lines.columns)
-        often = rest.groupBy("path").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("path")
-        lines = rest.join(broadcast_if_small(often, BROADCAST_ROWS), "path", "left_semi").withColumn(
-            "path", F.xxhash64("path")).checkpoint()
-    return reduce(DataFrame.unionByName, found, lines.select("doc_id", "text_hash", "line", "path"))
+    varied = forms.groupBy("path").agg(F.count("*").alias("forms")).where("forms > 1")
+    words = forms.join(broadcast_if_small(varied, BROADCAST_ROWS), "path").select(
+        "path", "form", "forms", "needed", "n", F.posexplode("words").alias("at", "word")).where(
+        f"at >= {LEADING} AND word <> {number}")
+    # A word of a template is in as many lines as the template, and in several forms if any field varies.
+    shared = words.groupBy("path", "at", "word").agg(F.count("*").alias("often"), F.sum("n").alias("lines")).where(
+        f"often > 1 AND lines >= {min_docs}").drop("lines").checkpoint()
+    ranked = (words.join(broadcast_if_small(shared, BROADCAST_ROWS), ["path", "at", "word"])
+              .groupBy("path", "form", "forms", "needed", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("often", "at", "word")), asc=False).alias("ranked"))
+              .withColumn("needs", F.greatest("needed", F.lit(2))))
+    groups = F.expr(f"""concat(
+        if(size(ranked) < needs, array(),
+           transform(sequence(0, least({COMMON_FIELDS}, size(ranked) - needs)), skip -> slice(ranked, skip + 1, needs))),
+        if(needed > 1, array(), transform(filter(ranked, w -> 2 * w.often > forms), w -> array(w))))""")
+    found = ranked.select("path", "form", "n", F.explode(groups).alias("fixed")).where(
+        f"exists(fixed, w -> w.at > {LEADING})").select("form", "n", F.xxhash64("path", "fixed").alias("path")).checkpoint()
+    often = found.groupBy("path").agg(F.sum("n").alias("lines")).where(F.col("lines") >= min_docs).select("path")
+    return found.join(broadcast_if_small(often, BROADCAST_ROWS), "path", "left_semi").select("form", "path")
+
+
+def lines_with_fields(lines: DataFrame, min_docs: int) -> DataFrame:
+    """(doc_id, text_hash, line, path) of those ``lines`` (from _node_lines) that may follow a template with fields."""
+    forms = lines.groupBy("path", "form", "needed", "words").agg(F.count("*").alias("n")).checkpoint()
+    templates = form_templates(forms, min_docs).checkpoint()
+    return lines.select("doc_id", "text_hash", "line", "form").join(
+        broadcast_if_small(templates, BROADCAST_ROWS), "form").drop("form").checkpoint()
 
 
 def common_paths(texts: DataFrame, min_docs: int) -> DataFrame:
@@ -241,7 +255,7 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     common = broadcast_if_small(common_paths(texts, min_docs), BROADCAST_ROWS)
     schema = "doc_id long, text_hash long, line int, path long"
     lines = texts.mapInArrow(_lines, schema).join(common, "path", "left_semi").checkpoint()
-    alike = texts.mapInArrow(_node_lines, f"{schema}, words array<long>").join(common, "path", "left_semi").checkpoint()
+    alike = texts.mapInArrow(_node_lines, f"{schema}, form long, needed int, words array<long>").join(common, "path", "left_semi").checkpoint()
     lines = lines.unionByName(lines_with_fields(alike, min_docs))
     templates = broadcast_if_small(line_templates(lines, texts, min_docs), BROADCAST_ROWS)
     found = (lines.join(templates, "path", "left_semi")
