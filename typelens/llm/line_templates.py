@@ -146,18 +146,28 @@ def _count(batches):
         yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), pa.array(n)], ["path", "n"])
 
 
-def _lines(batches):
-    for batch, first, lines in _blocks(batches):
-        text, number, path = line_paths(lines)
-        take = pa.array(first + text)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(take), batch.column("text_hash").take(take), pa.array(number, pa.int32()),
-             pa.array(path.view(np.int64))], ["doc_id", "text_hash", "line", "path"])
+def _among(values: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
+    """Which values are in ``wanted``, a sorted array; all if it is None."""
+    if wanted is None or not len(wanted):
+        return np.full(len(values), wanted is None)
+    return wanted[np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)] == values
 
 
-def _node_lines(batches):
+def _lines(batches, wanted: np.ndarray | None):
+    """Lines with a path, and lines with a node and their words, where path or node is ``wanted``."""
+    names = ["doc_id", "text_hash", "line", "path", "form", "needed", "words"]
     for batch, first_text, lines in _blocks(batches):
+        text, number, path = line_paths(lines)
+        keep = np.flatnonzero(_among(path.view(np.int64), wanted))
+        take = pa.array(first_text + text[keep])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").take(take), batch.column("text_hash").take(take), pa.array(number[keep], pa.int32()),
+             pa.array(path[keep].view(np.int64)), pa.nulls(len(keep), pa.int64()), pa.nulls(len(keep), pa.int32()),
+             pa.nulls(len(keep), pa.list_(pa.int64()))], names)
+
         line, node, form, needed, hashes = line_nodes(lines)
+        keep = np.flatnonzero(_among(node.view(np.int64), wanted))
+        line, node, form, needed = line[keep], node[keep], form[keep], needed[keep]
         first, size = lines.first[line], lines.last[line] - lines.first[line]
         ends = np.concatenate([[0], np.cumsum(size)])
         at = np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)
@@ -165,8 +175,16 @@ def _node_lines(batches):
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id").take(take), batch.column("text_hash").take(take), pa.array(lines.number[line], pa.int32()),
              pa.array(node.view(np.int64)), pa.array(form.view(np.int64)), pa.array(needed, pa.int32()),
-             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[at].view(np.int64)))],
-            ["doc_id", "text_hash", "line", "path", "form", "needed", "words"])
+             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[at].view(np.int64)))], names)
+
+
+def lines_on(texts: DataFrame, common: DataFrame) -> DataFrame:
+    """Lines whose path or node is in ``common``; those with a node have their form and words."""
+    schema = "doc_id long, text_hash long, line int, path long, form long, needed int, words array<long>"
+    if common.count() > BROADCAST_ROWS:
+        return texts.mapInArrow(lambda batches: _lines(batches, None), schema).join(common, "path", "left_semi").checkpoint()
+    wanted = texts.sparkSession.sparkContext.broadcast(np.sort(common.toArrow().column("path").to_numpy()))
+    return texts.mapInArrow(lambda batches: _lines(batches, wanted.value), schema).checkpoint()
 
 
 def form_templates(forms: DataFrame, min_docs: int) -> DataFrame:
@@ -202,7 +220,7 @@ def form_templates(forms: DataFrame, min_docs: int) -> DataFrame:
 
 
 def lines_with_fields(lines: DataFrame, min_docs: int) -> DataFrame:
-    """(doc_id, text_hash, line, path) of those ``lines`` (from _node_lines) that may follow a template with fields."""
+    """(doc_id, text_hash, line, path) of those ``lines`` (with form and words) that may follow a template with fields."""
     forms = lines.groupBy("path", "form", "needed", "words").agg(F.count("*").alias("n")).checkpoint()
     templates = form_templates(forms, min_docs).checkpoint()
     return lines.select("doc_id", "text_hash", "line", "form").join(
@@ -217,8 +235,14 @@ def common_paths(texts: DataFrame, min_docs: int) -> DataFrame:
 
 def line_templates(lines: DataFrame, texts: DataFrame, min_docs: int) -> DataFrame:
     """Paths of ``lines`` (text_hash, path) that at least ``min_docs`` texts share, near copies counted as one."""
-    held = lines.select("text_hash", "path").distinct().join(copy_groups(texts), "text_hash").select("path", "origin").distinct()
-    return held.groupBy("path").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("path").checkpoint()
+    held = lines.select("text_hash", "path").distinct().checkpoint()
+    # Only texts with a line that enough different texts share need a comparison.
+    often = held.groupBy("path").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("path")
+    held = held.join(broadcast_if_small(often, BROADCAST_ROWS), "path", "left_semi").checkpoint()
+    holders = broadcast_if_small(held.select("text_hash").distinct(), BROADCAST_ROWS)
+    origins = held.join(copy_groups(texts.join(holders, "text_hash", "left_semi").select(texts.columns)), "text_hash")
+    return origins.select("path", "origin").distinct().groupBy("path").agg(F.count("*").alias("n")).where(
+        F.col("n") >= min_docs).select("path").checkpoint()
 
 
 def _drop(batches):
@@ -252,11 +276,9 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 10) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.xxhash64("text").alias("text_hash"))
-    common = broadcast_if_small(common_paths(texts, min_docs), BROADCAST_ROWS)
-    schema = "doc_id long, text_hash long, line int, path long"
-    lines = texts.mapInArrow(_lines, schema).join(common, "path", "left_semi").checkpoint()
-    alike = texts.mapInArrow(_node_lines, f"{schema}, form long, needed int, words array<long>").join(common, "path", "left_semi").checkpoint()
-    lines = lines.unionByName(lines_with_fields(alike, min_docs))
+    found = lines_on(texts, common_paths(texts, min_docs))
+    lines = found.where("words IS NULL").select("doc_id", "text_hash", "line", "path").unionByName(
+        lines_with_fields(found.where("words IS NOT NULL"), min_docs))
     templates = broadcast_if_small(line_templates(lines, texts, min_docs), BROADCAST_ROWS)
     found = (lines.join(templates, "path", "left_semi")
              .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_hash").alias("of_text"))
