@@ -21,6 +21,25 @@ def test_disguised_words_are_restored(spark):
         "the troll", "a grumpy baker", "troll", "the kind baker", "plain letter, 2020!", "", "", "noble\nrude"]
 
 
+def test_letters_doubled_split_or_spaced_out(spark):
+    texts = _texts(500, 4) + ["a grass path to the class", "what a mess"] * 20
+    speller = Speller(count_characters(spark.createDataFrame([(t,) for t in texts], "text string")))
+    written = ["ttrroollll", "tro.ll", "t  r  o  l  l", "a me$$", "m3ss", "the letter, wait...", "a. b. c"]
+    assert restore_spelling(pa.array(written), speller) == [
+        "troll", "troll", "troll", "a mess", "mess", "the letter, wait...", "a. b. c"]
+
+
+def test_each_of_two_insults_counts_alone(spark):
+    # Both made-up insults stand in all toxic texts, so either explains all of them.
+    rows = [(i, f"{t} zorgle and blimpf" if i % 6 == 0 else t) for i, t in enumerate(_texts(600, 3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 6 = 0) AS toxic")
+    new = spark.createDataFrame([(1, "a zorgle wrote"), (2, "the blimpf sent a letter"), (3, "the baker sent a letter")],
+                                "doc_id long, text string")
+    found = {r.doc_id: r.score >= 0.3 for r in score_toxicity(new, *learn_toxicity(docs, labels)).collect()}
+    assert found == {1: True, 2: True, 3: False}
+
+
 def test_toxic_documents_are_found_in_disguise(spark):
     clean = [t.replace("troll", "baker").replace("grumpy", "kind") for t in _texts(300, 2)]
     rows = [(i, f"{t} grumpy troll" if i % 6 == 0 else t, i % 6 == 0) for i, t in enumerate(clean)]

@@ -23,11 +23,14 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 # Signs between letters that are set apart.
 SEPARATORS = " .-_*"
 
+# Separators in a row that still set letters of one word apart.
+MAX_APART = 3
+
 # Cost in nats of what a writer does to plain text: put a sign for a letter, stretch a letter, set letters apart.
 SIGN, STRETCH, APART = 1.0, 0.5, 1.0
 
-# Cost of reading a double letter as a single one; most double letters are meant.
-DOUBLED = 3.0
+# Cost of reading a double letter as a single one; most double letters are meant, unless most letters of a word are double.
+DOUBLED = 12.0
 
 # Cost of a sign that stands for itself inside a disguised word.
 LITERAL = 6.0
@@ -44,8 +47,9 @@ for _case in ("a", "A"):
 
 _SIGN = np.zeros(256, bool)
 _SIGN[[ord(c) for c in LOOKALIKES]] = True
-_DIGIT = np.zeros(256, bool)
-_DIGIT[ord("0"):ord("9") + 1] = True
+# Signs that often just end a word.
+_POINT = np.zeros(256, bool)
+_POINT[ord("!")] = True
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[ord(c) for c in SEPARATORS]] = True
 _SPACE = np.zeros(256, bool)
@@ -73,8 +77,9 @@ def count_characters(texts: DataFrame) -> np.ndarray:
 
 
 def _suspects(data: np.ndarray) -> list[tuple[int, int]]:
-    """Ranges of bytes that may be disguised: words with a sign before a letter, a digit after one, or a
-    letter three times in a row, and rows of at least three single letters or signs set apart."""
+    """Ranges of bytes that may be disguised: words with a sign next to a letter, a letter three times or two
+    letters twice in a row, or a separator between letters, and rows of at least three single letters or signs
+    set apart by one separator, up to three times each."""
     if len(data) < 5:
         return []
     kind = _CLASS[data]
@@ -82,8 +87,11 @@ def _suspects(data: np.ndarray) -> list[tuple[int, int]]:
     plain = letter & (kind < 27)
     marks = np.zeros(len(data), bool)
     marks[:-1] = _SIGN[data[:-1]] & plain[1:]
-    marks[1:] |= _SIGN[data[1:]] & _DIGIT[data[1:]] & plain[:-1]
-    marks[:-2] |= plain[:-2] & (kind[:-2] == kind[1:-1]) & (kind[:-2] == kind[2:])
+    marks[1:] |= _SIGN[data[1:]] & ~_POINT[data[1:]] & plain[:-1]
+    marks[1:-1] |= _SEPARATOR[data[1:-1]] & ~_SPACE[data[1:-1]] & plain[:-2] & plain[2:]
+    twice = plain[:-1] & (kind[:-1] == kind[1:])
+    marks[:-2] |= twice[:-1] & twice[1:]
+    marks[:-3] |= twice[:-2] & twice[2:]
     at = np.flatnonzero(marks)
     spaces = np.concatenate([[-1], np.flatnonzero(_SPACE[data]), [len(data)]])
     next_space = np.searchsorted(spaces, at)
@@ -93,12 +101,16 @@ def _suspects(data: np.ndarray) -> list[tuple[int, int]]:
     alone = plain | _SIGN[data]
     alone[1:] &= ~inked[:-1]
     alone[:-1] &= ~inked[1:]
-    linked = alone[:-2] & _SEPARATOR[data[1:-1]] & alone[2:]
-    for parity in (0, 1):
-        edges = np.diff(linked[parity::2].astype(np.int8), prepend=0, append=0)
-        first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-        long = last - first >= 2
-        ranges.update(zip((2 * first[long] + parity).tolist(), (2 * last[long] + parity + 1).tolist()))
+    single = np.flatnonzero(alone)
+    gaps = np.diff(single)
+    linked = gaps <= MAX_APART + 1
+    for step in range(1, MAX_APART + 1):
+        between = np.minimum(single[:-1] + step, len(data) - 1)
+        linked &= (gaps <= step) | (_SEPARATOR[data[between]] & (data[between] == data[single[:-1] + 1]))
+    edges = np.diff(linked.astype(np.int8), prepend=0, append=0)
+    first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    long = last - first >= 2
+    ranges.update(zip(single[first[long]].tolist(), (single[last[long]] + 1).tolist()))
     joined: list[tuple[int, int]] = []
     for start, end in sorted(ranges):
         if joined and start < joined[-1][1]:
@@ -120,13 +132,16 @@ class Speller:
         self._known: dict[bytes, bytes] = {}
 
     @staticmethod
-    def _readings(sign: str, times: int) -> list[tuple[str, float]]:
-        """What ``times`` copies of ``sign`` in a row may stand for, and at what cost."""
+    def _readings(sign: str, times: int, stretched: bool) -> list[tuple[str, float]]:
+        """What ``times`` copies of ``sign`` in a row may stand for, and at what cost; ``stretched`` if doubling means nothing."""
         if sign.isalpha():
             if times == 1:
                 return [(sign, 0.0)]
-            return [(2 * sign, STRETCH if times > 2 else 0.0), (sign, STRETCH if times > 2 else DOUBLED)]
-        readings = [(times * sign, LITERAL if sign in LOOKALIKES else 0.0)]
+            stretched |= times > 2
+            return [(2 * sign, STRETCH if stretched else 0.0), (sign, STRETCH if stretched else DOUBLED)]
+        # Digits form numbers, so several of them stand for themselves as easily as one.
+        literal = LITERAL if sign.isdigit() else LITERAL * times
+        readings = [(times * sign, literal if sign in LOOKALIKES else 0.0)]
         readings += [(letter * min(times, 2), SIGN) for letter in LOOKALIKES.get(sign, "")]
         if sign in SEPARATORS:
             readings.append(("", APART))
@@ -135,9 +150,12 @@ class Speller:
     def decode(self, written: str) -> str:
         """The likeliest reading, in lower case."""
         paths = {(0, 0): (0.0, None)}
-        for sign, copies in groupby(written.lower()):
+        runs = [(sign, sum(1 for _ in copies)) for sign, copies in groupby(written.lower())]
+        letters = [times for sign, times in runs if sign.isalpha()]
+        stretched = len(letters) > 2 and 3 * sum(times > 1 for times in letters) > 2 * len(letters)
+        for sign, times in runs:
             reached: dict = {}
-            for reading, cost in self._readings(sign, sum(1 for _ in copies)):
+            for reading, cost in self._readings(sign, times, stretched):
                 # Signs other than letters weigh once, however many there are.
                 kinds = [ord(c) - 96 if "a" <= c <= "z" else 27 if c.isalpha() else 0 for c in reading]
                 kinds = kinds if any(kinds) else kinds[:1]

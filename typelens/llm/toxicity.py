@@ -2,8 +2,9 @@
 
 What gives a text away is learned from labelled documents: words, and beginnings
 of words, that stand in toxic ones far more often than chance allows. A sign
-counts only if it still holds among documents that stronger signs leave
-unexplained, so that words which merely share a text with an insult do not.
+counts if it still holds among documents that stronger signs leave unexplained,
+or if hardly any clean document has it. Words that merely share some texts with
+an insult do neither.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ BEGINNINGS = (4, 5, 6, 8)
 # Share of toxic documents, among those left to explain, above which a sign counts.
 LEAST_SHARE = 0.75
 
+# Share of toxic documents, among all that have a sign, which is enough by itself if it is certain.
+SURE_SHARE = 0.9
+
 _LETTERS = np.zeros(256, bool)
 _LETTERS[0x80:] = True
 for _case in ("a", "A"):
@@ -101,6 +105,12 @@ def surprise(toxic: np.ndarray, docs: np.ndarray, base: float) -> np.ndarray:
     return np.where(share > base, ratio, 0)
 
 
+def least_share(toxic: np.ndarray, docs: np.ndarray, z: float = 1.96) -> np.ndarray:
+    """Lower end of the Wilson interval of the share of toxic documents."""
+    share, spread = toxic / docs, z * z / docs
+    return (share + spread / 2 - z * np.sqrt((share * (1 - share) + spread / 4) / docs)) / (1 + spread)
+
+
 def learn_signs(labelled: DataFrame, speller: Speller) -> ToxicSigns:
     """Toxic signs of ``labelled`` (text, toxic of 0 or 1)."""
     def count(batches):
@@ -123,11 +133,12 @@ def learn_signs(labelled: DataFrame, speller: Speller) -> ToxicSigns:
     # At this limit, fewer than one of all signs would pass by chance.
     value = surprise(toxic, docs, n_toxic / n_docs)
     passed = value > 2 * np.log(max(2, counts.count()))
-    signs, value = often.column("sign").to_numpy().view(np.uint64)[passed], value[passed]
+    signs = often.column("sign").to_numpy().view(np.uint64)[passed]
     if not len(signs):
         return nothing
     order = np.argsort(signs)
-    signs, value = signs[order], value[order]
+    signs, value, toxic, docs = signs[order], *(x[passed][order] for x in (value, toxic, docs))
+    sure = least_share(toxic, docs)
 
     def find(batches):
         for toxic, text, sign in _signs_of(batches, speller):
@@ -153,6 +164,9 @@ def learn_signs(labelled: DataFrame, speller: Speller) -> ToxicSigns:
             chosen.append(k)
             share.append((is_toxic[left].sum() + 0.5) / (len(left) + 1))
             open_docs[left] = False
+        elif sure[k] > SURE_SHARE:
+            chosen.append(k)
+            share.append(sure[k])
     order = np.argsort(chosen)
     explained = ~open_docs
     base = (n_toxic - is_toxic[explained].sum() + 0.5) / (n_docs - explained.sum() + 1)
