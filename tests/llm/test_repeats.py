@@ -3,6 +3,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from typelens.llm import repeats
@@ -46,6 +48,18 @@ def test_odd_texts(spark, monkeypatch, shard_bytes):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_common_passage_weighs_once_per_block():
+    passage = " ".join(f"w{i}" for i in range(60))
+    n = 500
+    batch = pa.RecordBatch.from_pydict({"text": [f"{i} {passage}" for i in range(n)], "order_id": list(range(n)),
+                                        "text_hash": list(range(n))})
+    rows = [row for out in repeats._deal([batch], 50, 4) for row in out.to_pylist()]
+    # Each text starts with a run of its own; the 11 runs of the passage are asked for once.
+    assert sum(len(row["hashes"]) // 7 for row in rows) == n + 11
+    runs = [np.frombuffer(row["docs"], np.int64).reshape(-1, 3)[:, 2].sum() for row in rows]
+    assert sum(runs) == 12 * n
+
+
 def test_whole_table(spark, data_root):
     folder = os.path.join(data_root, "odd")
     rows = [tuple(r) for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()]

@@ -2,10 +2,14 @@
 
 Every run of ``window`` words is hashed where its document is read. The hashes
 are dealt into shards by value, packed into one row per shard and block of
-documents, so the shuffle carries about nine bytes for each word of the corpus.
-A shard finds, for each run of words, the first document that has it; all later
-documents lose the words that the run covers. Overlapping runs join into
+documents, so the shuffle carries at most about nine bytes for each word of the
+corpus. A shard finds, for each run of words, the first document that has it; all
+later documents lose the words that the run covers. Overlapping runs join into
 maximal repeats.
+
+Copies inside one block of documents are found where it is read, and only its
+first document with a run asks the shard. A passage that every document has thus
+weighs on its shard once per block, not once per document.
 """
 
 from __future__ import annotations
@@ -41,8 +45,37 @@ def unpack_sums(packed: bytes) -> np.ndarray:
     return np.cumsum(parts, dtype=np.int64)[parts != _ESCAPE]
 
 
+def _has_earlier(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether an equal hash stands beside a smaller id."""
+    if not len(hashes):
+        return np.zeros(0, bool)
+    order = np.argsort(hashes)
+    hashes, ids = hashes[order], ids[order]
+    heads = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    earlier = np.empty(len(ids), bool)
+    earlier[order] = ids > np.repeat(np.minimum.reduceat(ids, heads), np.diff(heads, append=len(ids)))
+    return earlier
+
+
+def _rows(keys: np.ndarray, text: np.ndarray, start: np.ndarray, shard: np.ndarray, hashes: np.ndarray) -> list[dict]:
+    """Runs of words packed into one row per shard; they come sorted by shard, text and start."""
+    new = (np.diff(text, prepend=-1) != 0) | (np.diff(shard, prepend=-1) != 0)
+    gaps = np.where(new, start, np.diff(start, prepend=0))
+    cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
+    rows = []
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        heads = np.flatnonzero(new[a:b])
+        counts = np.diff(heads, append=b - a)
+        rows.append({"shard": shard[a], "starts": pack_gaps(gaps[a:b]), "hashes": hashes[a:b].tobytes(),
+                     "docs": np.column_stack([keys[text[a:b][heads]], counts]).tobytes()})
+    return rows
+
+
 def _deal(batches, window: int, shards: int):
-    """Rows (shard, documents, how many runs of each, packed starts, low 7 bytes of the hashes)."""
+    """Rows (shard, documents, how many runs of each, packed starts, low 7 bytes of the hashes).
+
+    Runs that an earlier document of the same block has need no answer; they go without hashes to any one shard.
+    """
     schema = pa.schema([("shard", pa.int32()), ("docs", pa.binary()), ("starts", pa.binary()), ("hashes", pa.binary())])
     for batch in batches:
         data, offsets = string_buffers(batch.column("text"))
@@ -53,22 +86,17 @@ def _deal(batches, window: int, shards: int):
             if not len(at):
                 continue
             hashes = windows(words.hashes, window)[at]
-            shard = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
-            order = np.argsort(shard, kind="stable")
-            at, hashes, shard = at[order], hashes[order], shard[order]
             text = np.searchsorted(words.of_text, at, "right") - 1
             start = at - words.of_text[text]
-            new = (np.diff(text, prepend=-1) != 0) | (np.diff(shard, prepend=-1) != 0)
-            gaps = np.where(new, start, np.diff(start, prepend=0))
-            cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=-1))
-            low = np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, :7]
-            rows = []
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                heads = np.flatnonzero(new[a:b])
-                counts = np.diff(heads, append=b - a)
-                rows.append({"shard": shard[a], "starts": pack_gaps(gaps[a:b]), "hashes": low[a:b].tobytes(),
-                             "docs": np.column_stack([keys[first + text[a:b][heads]], counts]).tobytes()})
-            yield pa.RecordBatch.from_pylist(rows, schema)
+            own = keys[first:last]
+            known = _has_earlier(hashes, own[text, 0])
+            anywhere = np.full(known.sum(), own.sum() % shards, np.int32)
+            rows = _rows(own, text[known], start[known], anywhere, np.zeros((len(anywhere), 0), np.uint8))
+            text, start, hashes = text[~known], start[~known], hashes[~known]
+            shard = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+            order = np.argsort(shard, kind="stable")
+            low = hashes[order].view(np.uint8).reshape(-1, 8)[:, :7]
+            yield pa.RecordBatch.from_pylist(rows + _rows(own, text[order], start[order], shard[order], low), schema)
 
 
 def _later_copies(shard: pa.Table, shards: int) -> pa.Table:
@@ -77,24 +105,22 @@ def _later_copies(shard: pa.Table, shards: int) -> pa.Table:
     All that one shard finds for the documents of one home is a single row.
     """
     docs, owners, starts, hashes, n = [], [], [], [], 0
-    for row in shard.to_pylist():
+    # Runs without hashes are known to be copies; they come last.
+    for row in sorted(shard.to_pylist(), key=lambda row: not row["hashes"]):
         own = np.frombuffer(row["docs"], np.int64).reshape(-1, 3)
         counts, sums = own[:, 2], unpack_sums(row["starts"])
         heads = np.cumsum(counts) - counts
         before = np.where(heads > 0, sums[heads - 1], 0)
         starts.append((sums - np.repeat(before, counts)).astype(np.int32))
         owners.append(np.repeat(np.arange(n, n + len(own), dtype=np.int32), counts))
-        wide = np.zeros((len(sums), 8), np.uint8)
+        wide = np.zeros((len(row["hashes"]) // 7, 8), np.uint8)
         wide[:, :7] = np.frombuffer(row["hashes"], np.uint8).reshape(-1, 7)
         hashes.append(wide.view(np.uint64).reshape(-1))
         docs.append(own[:, :2])
         n += len(own)
     docs, owners, starts, hashes = map(np.concatenate, (docs, owners, starts, hashes))
-    order = np.argsort(hashes)
-    hashes, ids = hashes[order], docs[owners[order], 0]
-    heads = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-    smallest = np.repeat(np.minimum.reduceat(ids, heads), np.diff(heads, append=len(ids)))
-    later = np.sort(order[ids > smallest])
+    later = np.append(np.flatnonzero(_has_earlier(hashes, docs[owners[:len(hashes)], 0])),
+                      np.arange(len(hashes), len(owners)))
     owners, starts = owners[later], starts[later]
     heads = np.flatnonzero(np.diff(owners, prepend=-1))
     gaps = np.diff(starts, prepend=0)
