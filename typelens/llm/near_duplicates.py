@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from typelens.llm.counts import broadcast_if_small
 from typelens.llm.tokens import blocks_of, string_buffers
-from typelens.llm.words import find_words, mix, windows
+from typelens.llm.words import distinct, find_words, mix, windows
 from typelens.session import ensure_checkpoint_dir
 
 # A pair of similarity 0.8 shares none of the 25 bands with a chance of 2 in a million.
@@ -32,6 +32,9 @@ COPIES = 0.7
 # Texts up to this number are picked by a list sent to all tasks; more are picked by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
+# Shingles hashed at once.
+CACHED_VALUES = 8_192
+
 # Counters for how often shingles occur, by their first bits. Shared counters cost time, not links.
 COUNTER_BITS = 20
 
@@ -45,12 +48,12 @@ _NODE_SQL = "doc_id long, text_hash long, n_shingles long, node binary"
 def shingle_sets(texts: pa.Array, size: int):
     """Yield (first text, sorted sets of shingle hashes) for blocks of a string column."""
     data, offsets = string_buffers(texts)
-    for first, last in blocks_of(offsets):
+    for first, last in blocks_of(offsets, 4 << 20):
         words = find_words(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], lower=True)
         whole, sets = windows(words.hashes, size), []
         for a, b in zip(words.of_text[:-1], words.of_text[1:]):
             if b - a >= size:
-                sets.append(np.unique(whole[a:b - size + 1]))
+                sets.append(distinct(whole[a:b - size + 1]))
             else:
                 # A short text is one shingle, hashed apart from full ones.
                 sets.append(windows(words.hashes[a:b], int(b - a)) + np.uint64(b - a) if b > a else whole[:0])
@@ -66,11 +69,21 @@ def _node(shingles: np.ndarray) -> bytes | None:
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """Minimum of each universal hash over each set, one row per set; no set may be empty."""
-    values = np.concatenate(sets)
-    starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
+    ends = np.cumsum([len(s) for s in sets])
     out = np.empty((len(sets), BANDS * ROWS), np.uint32)
-    for k, (factor, term) in enumerate(zip(_FACTORS, _TERMS)):
-        out[:, k] = np.minimum.reduceat((values * factor + term) >> np.uint64(32), starts)
+    first = 0
+    while first < len(sets):
+        # All hashes of a few sets at a time, so that their values stay in the cache.
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + CACHED_VALUES, "right")))
+        values = np.concatenate(sets[first:last])
+        starts = np.concatenate([[0], ends[first:last - 1] - before])
+        hashed = np.empty_like(values)
+        for k, (factor, term) in enumerate(zip(_FACTORS, _TERMS)):
+            np.multiply(values, factor, out=hashed)
+            np.add(hashed, term, out=hashed)
+            out[first:last, k] = np.minimum.reduceat(hashed, starts) >> np.uint64(32)
+        first = last
     return out
 
 

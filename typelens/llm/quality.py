@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from typelens.llm.counts import broadcast_if_small, commonest
 from typelens.llm.tokens import blocks_of, string_buffers
-from typelens.llm.words import find_words
+from typelens.llm.words import find_words, places
 from typelens.session import ensure_checkpoint_dir
 
 # Words with a number of their own; the last number stands for all others.
@@ -63,7 +63,7 @@ class PairModel:
         """Numbers of words given by their hashes."""
         if not len(self.words):
             return np.full(len(hashes), UNKNOWN, np.uint32)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        at = np.minimum(places(self.words, hashes), len(self.words) - 1)
         return np.where(self.words[at] == hashes, at, UNKNOWN).astype(np.uint32)
 
     def gain(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -154,7 +154,7 @@ def _score_common(batches, model: PairModel, shards: int):
         known[at] += model.rest[pairs >> np.uint32(16)]
         common = np.zeros(len(pairs), bool)
         if len(model.pairs):
-            found = np.minimum(np.searchsorted(model.pairs, pairs), len(model.pairs) - 1)
+            found = np.minimum(places(model.pairs, pairs), len(model.pairs) - 1)
             common = model.pairs[found] == pairs
             known[at[common]] += model.gains[found[common]]
         lengths = np.diff(words.of_text)
@@ -186,7 +186,7 @@ def _score_rest(asked: pa.Table, counted: pa.Table, model: PairModel) -> pa.Tabl
         parts.append(row["known"])
         texts, pairs = np.frombuffer(row["texts"], np.int64).reshape(-1, 2), np.frombuffer(row["pairs"], np.uint32)
         if len(seen) and len(pairs):
-            at = np.minimum(np.searchsorted(seen, pairs), len(seen) - 1)
+            at = np.minimum(places(seen, pairs.astype(seen.dtype)), len(seen) - 1)
             sums = np.add.reduceat(np.where(seen[at] == pairs, gains[at], 0), np.cumsum(texts[:, 1]) - texts[:, 1])
             some = sums != 0
             parts.append(np.column_stack([texts[some, 0], sums[some].view(np.int64), np.zeros(some.sum(), np.int64)]).tobytes())

@@ -25,6 +25,9 @@ for _first, _last in (("0", "9"), ("A", "Z"), ("a", "z")):
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK = 1 << 20
 
+# Bytes hashed at once: few enough that all arrays over them stay in a core's own cache.
+_CACHED = 1 << 14
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every output bit depends on every input bit; one to one."""
@@ -58,6 +61,22 @@ def _powers(base: int, n: int) -> np.ndarray:
     return have
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order; much faster than np.unique on short arrays."""
+    ordered = np.sort(values)
+    new = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=new[1:])
+    return ordered[new]
+
+
+def places(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Like np.searchsorted, but looks up the values in their own order, which spares the cache."""
+    order = np.argsort(values)
+    found = np.empty(len(values), np.int64)
+    found[order] = np.searchsorted(ordered, values[order])
+    return found
+
+
 @dataclass
 class Words:
     """Words of several texts: their bytes are data[starts[i]:ends[i]], text t has words
@@ -88,7 +107,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray = NOT_
     first = 0
     while first < len(starts):
         base = starts[first]
-        last = max(first + 1, int(np.searchsorted(ends, base + _CHUNK, "right")))
+        last = max(first + 1, int(np.searchsorted(ends, base + _CACHED, "right")))
         size = int(ends[last - 1] - base)
         sums = np.zeros(size + 1, np.uint64)
         np.cumsum(table[data[base:base + size]] * _powers(_BASE, size)[:size], out=sums[1:])
