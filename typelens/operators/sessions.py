@@ -45,16 +45,15 @@ def session_summary(events: DataFrame, sessions: DataFrame, block: int = LINE_BL
         F.coalesce("listed", F.lit(False)).alias("listed"))
 
 
-def out_of_order_sessions(events: DataFrame, block: int = LINE_BLOCK) -> DataFrame:
+def out_of_order_sessions(events: DataFrame, block: int = LINE_BLOCK, tasks: int | None = None) -> DataFrame:
     """session, n_back, max_back_us for sessions whose clock went backwards.
 
     A step back is a line whose event_us is below the greatest event_us of
     earlier lines. The running maximum is computed per block of lines, and
     the maximum of all earlier blocks comes from a small per-block table.
 
-    The lines are shuffled once, explicitly on (session, block); repeated
-    lines are dropped within that partitioning, and the block maxima and the
-    running maxima read the same exchange.
+    The lines are shuffled explicitly on (session, block), to ``tasks`` tasks if
+    given. A repeated line follows its copy there and is not counted again.
     """
     # The log's file name and line number are always filled; stating it here
     # keeps both uses of the lines the same plan.
@@ -62,14 +61,14 @@ def out_of_order_sessions(events: DataFrame, block: int = LINE_BLOCK) -> DataFra
     lines = (events.where(filled)
              .select("session", "line_no", "event_us",
                      F.floor(F.col("line_no") / F.lit(block)).cast("long").alias("_block"))
-             .repartition("session", "_block")
-             .dropDuplicates(["session", "_block", "line_no", "event_us"]))
+             .repartition(*([tasks] if tasks else []), "session", "_block"))
     block_max = lines.groupBy("session", "_block").agg(F.max("event_us").alias("_bmax"))
     before = Window.partitionBy("session").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select("session", "_block", F.max("_bmax").over(before).alias("_prior"))
-    in_block = Window.partitionBy("session", "_block").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, -1)
-    running = lines.withColumn("_run", F.max("event_us").over(in_block))
+    in_block = Window.partitionBy("session", "_block").orderBy("line_no", "event_us")
+    at = F.struct("line_no", "event_us")
+    running = lines.select("*", F.max("event_us").over(in_block.rowsBetween(Window.unboundedPreceding, -1)).alias("_run"),
+                           F.lag(at).over(in_block).eqNullSafe(at).alias("_again")).where("NOT _again")
     joined = running.join(prefix, ["session", "_block"], "left")
     prev_max = F.greatest(F.col("_run"), F.col("_prior"))
     shortfall = prev_max - F.col("event_us")
