@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from typelens.defaults import FOLLOWUP_US, SEQUENCE_SLICE_US
 from typelens.operators.events import drop_keys
 from typelens.operators.sequence import quick_runs
-from typelens.session import ensure_checkpoint_dir
+from typelens.session import saved
 
 ERASE = "BACKSPACE"
 
@@ -27,6 +27,14 @@ def key_confusions(events: DataFrame, followup_us: int = FOLLOWUP_US, slice_us:
     return corrections.groupBy(typed.alias("typed"), intended.alias("intended")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def _recurring(places: DataFrame, least: int, *about: str) -> DataFrame:
+    """run, the columns ``about`` it, n_sessions and count of the runs that ``least`` sessions have."""
+    same = [F.first(c).alias(c) for c in about]
+    per_session = places.groupBy("run", "session").agg(*same, F.count(F.lit(1)).alias("n"))
+    return per_session.groupBy("run").agg(*same, F.count(F.lit(1)).alias("n_sessions"), F.sum("n").cast("long").alias("count")).where(
+        F.col("n_sessions") >= least)
+
+
 def frequent_sequences(events: DataFrame, sessions: int, share: float = 0.1, followup_us: int = FOLLOWUP_US,
                        slice_us: int = SEQUENCE_SLICE_US) -> DataFrame:
     """Runs of three and more keys that occur in two sessions and in the ``share`` of all ``sessions`` at least.
@@ -37,21 +45,21 @@ def frequent_sequences(events: DataFrame, sessions: int, share: float = 0.1, fol
     sequences one key shorter: a place goes on if the next event of its session is one too. The tables
     shrink with every length, and sequences end when no place is left.
     """
-    ensure_checkpoint_dir(events.sparkSession)
     least = max(2, -(-sessions * round(share * 1000) // 1000))
-    places = quick_runs(drop_keys(events), 3, followup_us, slice_us).select(
-        "session", "first", "second", F.xxhash64("names").alias("run"), F.col("names").alias("keys")).checkpoint()
+    places = saved(quick_runs(drop_keys(events), 3, followup_us, slice_us).select(
+        "session", "first", "second", F.xxhash64("names").alias("run"), F.col("names").alias("keys")), "key-runs")
+    often = saved(_recurring(places, least, "keys"), "key-runs")
     found = []
     while True:
-        per_session = places.groupBy("run", "session").agg(F.first("keys").alias("keys"), F.count(F.lit(1)).alias("n"))
-        often = (per_session.groupBy("run").agg(F.first("keys").alias("keys"), F.count(F.lit(1)).alias("n_sessions"),
-                                                F.sum("n").cast("long").alias("count"))
-                 .where(F.col("n_sessions") >= least).checkpoint())
         found.append(often.select("keys", F.size("keys").alias("length"), "n_sessions", "count"))
         if often.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        kept = places.join(often.select("run"), "run", "left_semi")
-        after = kept.select("session", F.col("first").alias("second"), F.col("run").alias("_run"), F.col("keys").alias("_keys"))
-        places = kept.join(after, ["session", "second"]).select(
-            "session", "first", "second", F.xxhash64("run", "_run").alias("run"),
-            F.concat("keys", F.slice("_keys", -1, 1)).alias("keys")).checkpoint()
+        kept = places.join(often.select("run"), "run", "left_semi").select("session", "first", "second", F.col("run").alias("begin"))
+        after = kept.select("session", F.col("first").alias("second"), F.col("begin").alias("end"))
+        places = saved(kept.join(after, ["session", "second"]).select(
+            "session", "first", "second", F.xxhash64("begin", "end").alias("run"), "begin", "end"), "key-runs")
+        # A sequence is named by its two parts; only those that recur get their keys.
+        parts = often.select("run", "keys")
+        often = saved(_recurring(places, least, "begin", "end").join(parts.toDF("begin", "_keys"), "begin")
+                      .join(parts.toDF("end", "_end_keys"), "end")
+                      .select("run", F.concat("_keys", F.slice("_end_keys", -1, 1)).alias("keys"), "n_sessions", "count"), "key-runs")
