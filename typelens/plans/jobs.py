@@ -23,7 +23,7 @@ from typelens.operators import keymaps as km
 from typelens.operators import layout as lay
 from typelens.operators.ranking import global_rank
 from typelens.operators.sequence import followed_counts
-from typelens.session import new_work_dir
+from typelens.session import new_work_dir, open_side_by_side
 from typelens.sources import csv_files
 from typelens.sources import layouts as lsrc
 from typelens.plans import results
@@ -237,8 +237,9 @@ def ingest_keypress_log(log: DataFrame, out: str) -> DataFrame:
     the events table; ``read_quarantine`` reads the malformed lines.
     """
     events = ev.keypress_events(log.select("session_file", "line_no", "line"), "line")
-    (events.select(*EVENT_TABLE_COLUMNS, F.when(F.col("corrupt"), F.col("line")).alias("line"), "corrupt")
-     .write.mode("overwrite").partitionBy("corrupt").parquet(out))
+    rows = events.select(*EVENT_TABLE_COLUMNS, F.when(F.col("corrupt"), F.col("line")).alias("line"), "corrupt")
+    with open_side_by_side(log.sparkSession, 2):
+        rows.write.mode("overwrite").partitionBy("corrupt").parquet(out)
     return _ingested(log.sparkSession, out).where("NOT corrupt").select(*EVENT_TABLE_COLUMNS)
 
 
