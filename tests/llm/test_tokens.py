@@ -1,3 +1,6 @@
+import os
+
+import numpy as np
 import pyarrow as pa
 
 from typelens.llm import tokens
@@ -20,3 +23,21 @@ def test_common_pieces_stay_remembered(monkeypatch):
         assert ids.tolist() == [*plain.encode(text, add_special_tokens=False).ids, 2]
         assert len(encoder._pieces) <= 60 + 25
     assert asked.count(" common") == 1 and asked.count(" rare3x4") == 1
+
+
+def _resident_mb():
+    with open("/proc/self/statm") as file:
+        return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+
+
+def test_memory_goes_back_after_the_last_batch():
+    last = []
+
+    def batches():
+        parts = [np.ones(10_000, np.uint8) for _ in range(20_000)]
+        last.append(parts[-1])  # without it, all could go back by itself
+        yield len(parts)
+
+    before = _resident_mb()
+    assert list(tokens.then_release(batches())) == [20_000]
+    assert _resident_mb() - before < 60

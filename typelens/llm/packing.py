@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from typelens.llm.tokens import TextEncoder, blocks_of, string_buffers, tokenizer_definition
+from typelens.llm.tokens import TextEncoder, blocks_of, string_buffers, then_release, tokenizer_definition
 from typelens.session import ensure_checkpoint_dir
 
 # Tokens packed together by one task: enough that its last, half-full sequences do not count.
@@ -114,7 +114,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    pieces = texts.mapInArrow(lambda b: _cut(b, tokenizer, end_id, capacity, with_ids), _PIECES_SQL)
+    pieces = texts.mapInArrow(lambda b: then_release(_cut(b, tokenizer, end_id, capacity, with_ids)), _PIECES_SQL)
     pieces = pieces.withColumn("draw", F.xxhash64("doc_id", "piece", "ids_crc32")).checkpoint()
     total = pieces.agg(F.sum("length")).first()[0] or 0
     shards = max(1, math.ceil(total / SHARD_TOKENS))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from typelens.llm.counts import broadcast_if_small, commonest
-from typelens.llm.tokens import blocks_of, string_buffers
+from typelens.llm.tokens import blocks_of, string_buffers, then_release
 from typelens.llm.words import find_words, places
 from typelens.session import ensure_checkpoint_dir
 
@@ -113,11 +113,11 @@ def _count_pairs(batches, model: PairModel):
 
 def train(trusted: DataFrame) -> tuple[PairModel, DataFrame]:
     """The model of all ``trusted`` texts, and their pair counts (pair, n) as a table that stays distributed."""
-    words = trusted.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    words = trusted.mapInArrow(lambda b: then_release(_count_words(b)), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     chosen = commonest(words, WORDS).column("word").to_numpy().view(np.uint64)
     model = PairModel(np.sort(chosen), *[np.zeros(0)] * 4,
                       unlisted=math.log(max(1, words.count() - len(chosen))), pairs=np.zeros(0), gains=np.zeros(0))
-    pairs = trusted.mapInArrow(lambda b: _count_pairs(b, model), "pair long, n long").groupBy("pair").agg(
+    pairs = trusted.mapInArrow(lambda b: then_release(_count_pairs(b, model)), "pair long, n long").groupBy("pair").agg(
         F.sum("n").alias("n")).checkpoint()
     of_counts = dict(pairs.where("n <= 4").groupBy("n").count().collect())
     model.discounts = discounts(*(of_counts.get(n, 0) for n in (1, 2, 3, 4)))
@@ -208,7 +208,7 @@ def log_probability(texts: DataFrame, model: PairModel, pairs: DataFrame) -> Dat
     """(text_hash, log_p, n_words) for each different text."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, math.ceil(size / SHARD_BYTES))
-    asked = texts.mapInArrow(lambda b: _score_common(b, model, shards),
+    asked = texts.mapInArrow(lambda b: then_release(_score_common(b, model, shards)),
                              "shard long, home long, known binary, texts binary, pairs binary")
     counted = pairs.withColumn("shard", _shard_of(F.col("pair"), shards))
     found = asked.groupBy("shard").cogroup(counted.groupBy("shard")).applyInArrow(
