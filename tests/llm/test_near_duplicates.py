@@ -69,6 +69,16 @@ def test_components(spark, links, roots):
     assert {bytes(r.node): bytes(r.root) for r in got.collect()} == roots
 
 
+def test_a_round_of_components_moves_the_links_twice(spark):
+    links, tracker = spark.createDataFrame([(b"a", b"b"), (b"a", b"c")], "a binary, b binary"), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("components", "")
+    assert near_duplicates.connected_components(links).count() == 2
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = {s for job in tracker.getJobIdsForGroup("components") for s in tracker.getJobInfo(job).stageIds}
+    # Two rounds of three stages and a summary of two, and the count above.
+    assert 0 < sum(tracker.getStageInfo(s).numCompletedTasks > 0 for s in stages if tracker.getStageInfo(s)) <= 12
+
+
 def test_copies_that_are_too_different_do_not_meet(spark):
     draw = random.Random(8)
     # Texts made up for the test: all made from one, some near enough to each other and most not.

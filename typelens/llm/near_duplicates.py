@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from typelens.llm.counts import broadcast_if_small
-from typelens.llm.tokens import blocks_of, string_buffers
+from typelens.llm.tokens import blocks_of, string_buffers, then_release
 from typelens.llm.words import distinct, find_words, mix, windows
 from typelens.session import ensure_checkpoint_dir
 
@@ -100,7 +100,8 @@ def _sign(batches, size: int):
                 for k in range(ROWS):
                     keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + signed[:, k::ROWS])
                 for i, row, key in zip(filled, signed, keys.view(np.int64)):
-                    minima[i], bands[i] = row.tobytes(), key
+                    # Half of each minimum tells two of them apart well enough; equal ones always agree.
+                    minima[i], bands[i] = row.astype(np.uint16).tobytes(), key
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").slice(first, len(sets)), batch.column("text_hash").slice(first, len(sets)),
                  pa.array([len(s) for s in sets], pa.int64()), pa.array([_node(s) for s in sets], pa.binary()),
@@ -109,7 +110,7 @@ def _sign(batches, size: int):
 
 def _likely(batches, least: float):
     for batch in batches:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(len(batch), -1)
+        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(len(batch), -1)
                 for c in ("minima_a", "minima_b"))
         yield batch.select(["a", "b"]).filter(pa.array((a == b).mean(axis=1) >= least))
 
@@ -137,7 +138,7 @@ def likely_links(pairs: DataFrame, nodes: DataFrame, least: float) -> DataFrame:
     """Those of ``pairs`` (a, b) that agree in the share ``least`` of their minima."""
     minima = nodes.select("node", "minima")
     return (pairs.join(minima.toDF("a", "minima_a"), "a").join(minima.toDF("b", "minima_b"), "b")
-            .mapInArrow(lambda b: _likely(b, least), "a binary, b binary").checkpoint())
+            .mapInArrow(lambda b: _likely(b, least), "a binary, b binary"))
 
 
 def shared_sets(texts: DataFrame, nodes: DataFrame, shared: DataFrame, size: int) -> DataFrame:
@@ -145,7 +146,7 @@ def shared_sets(texts: DataFrame, nodes: DataFrame, shared: DataFrame, size: int
     chosen = broadcast_if_small(nodes.join(shared.select("node").distinct(), "node", "left_semi").select(
         "first.doc_id", "first.text_hash"), BROADCAST_ROWS)
     return (texts.join(chosen, (texts["doc_id"].eqNullSafe(chosen["doc_id"])) & (texts["text_hash"] == chosen["text_hash"]), "left_semi")
-            .mapInArrow(lambda b: _sets(b, size), "node binary, shingles binary").dropDuplicates(["node"]).checkpoint())
+            .mapInArrow(lambda b: then_release(_sets(b, size)), "node binary, shingles binary").dropDuplicates(["node"]).checkpoint())
 
 
 def confirmed_links(pairs: DataFrame, nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -199,46 +200,46 @@ def similar_across(sets: DataFrame, placed: DataFrame, percent: int) -> DataFram
             .where(enough).select(F.col("node").alias("a"), F.col("node_b").alias("b")).distinct())
 
 
+def _with_least(links: DataFrame) -> DataFrame:
+    """Different ``links`` (node, root), each with the smallest root that its node has."""
+    return links.repartition("node").distinct().withColumn("least", F.min("root").over(Window.partitionBy("node")))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b) that is not its component's smallest, its root.
 
     Alternates two steps until nothing changes. The large star ties a node's
     larger neighbours to its smallest one; the small star does so with the node
-    itself and its smaller neighbours. Each step keeps components whole and the
-    number of links at most as it was.
+    itself and its smaller neighbours. Each step keeps components whole, has at most as
+    many links as before, and moves them once.
     """
-    links = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where(
-        "node <> root").distinct().checkpoint()
+    links = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node <> root")
     state = None
     while True:
-        around = links.unionByName(links.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = around.groupBy("node").agg(F.min("root").alias("least"))
-        links = (around.join(least, "node").where("root > node")
-                 .select(F.col("root").alias("node"), F.least("least", "node").alias("root")).distinct())
-        least = links.groupBy("node").agg(F.min("root").alias("least"))
-        links = (links.join(least, "node").select(
-            F.explode(F.array(F.struct("node", F.col("least").alias("root")),
-                              F.struct(F.col("root").alias("node"), F.col("least").alias("root")))).alias("link"))
-            .select("link.*").where("node <> root").distinct().checkpoint())
-        before, state = state, tuple(links.agg(F.count("*"), F.expr("bit_xor(xxhash64(node, root))")).first())
+        around = links.select(F.explode(F.array(
+            F.struct("node", "root"), F.struct(F.col("root").alias("node"), F.col("node").alias("root")))).alias("link")).select("link.*")
+        links = _with_least(around).where("root > node").select(F.col("root").alias("node"), F.least("least", "node").alias("root"))
+        links = _with_least(links).select(
+            F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root")).alias("node"),
+            F.col("least").alias("root")).checkpoint()
+        before, state = state, tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(20, 0)"))).first())
         if state == before:
             return links
 
 
 def signed_buckets(texts: DataFrame, shingle: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Signatures of ``texts`` (doc_id, text, text_hash), their nodes, and (band, node, head) of all shared buckets."""
-    signed = texts.mapInArrow(lambda b: _sign(b, shingle), f"{_NODE_SQL}, minima binary, bands array<long>").checkpoint()
+    signed = texts.mapInArrow(lambda b: then_release(_sign(b, shingle)), f"{_NODE_SQL}, minima binary, bands array<long>").checkpoint()
     nodes = signed.where("node IS NOT NULL").groupBy("node").agg(
         F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("minima").alias("minima"),
         F.first("bands").alias("bands")).checkpoint()
 
+    band = Window.partitionBy("band")
     members = nodes.select("node", F.explode("bands").alias("band"))
-    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    met = members.join(sizes, "band").checkpoint()
+    met = members.withColumn("n", F.count("*").over(band)).where("n > 1")
     # The text that copies were made from meets more of them than they meet each other.
-    central = met.groupBy("node").agg(F.sum("n").alias("meets"))
-    heads = met.join(central, "node").groupBy("band").agg(F.max(F.struct("meets", "node"))["node"].alias("head"))
-    shared = met.drop("n").join(heads, "band").checkpoint()
+    central = met.withColumn("meets", F.sum("n").over(Window.partitionBy("node")))
+    shared = central.select("band", "node", F.max(F.struct("meets", "node")).over(band)["node"].alias("head")).checkpoint()
     return signed, nodes, shared
 
 
@@ -279,8 +280,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     # Buckets that still span components may hold links between members other than the central one.
     placed = shared.join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
-    split = placed.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
-    across = similar_across(sets, placed.join(split, "band", "left_semi").select("node", "root").distinct(), percent)
+    band = Window.partitionBy("band")
+    split = placed.select("node", "root", (F.min("root").over(band) < F.max("root").over(band)).alias("split")).where("split")
+    across = similar_across(sets, split.select("node", "root").distinct(), percent)
     across = across.join(pairs, (F.least(across.a, across.b) == F.least(pairs.a, pairs.b))
                          & (F.greatest(across.a, across.b) == F.greatest(pairs.a, pairs.b)), "left_anti")
     more = confirmed_links(across, nodes, sets, percent)
